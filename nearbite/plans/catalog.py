@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import great_circle_m, law_of_cosines_km
 from ..functions.ranking import score_order, top_k
-from ..operators import cf, ratings as R, similarity as S
+from ..operators import cf, factorization as M, ratings as R, similarity as S
 from ..sources.tables import Sources
 
+# Seed of the hold-out split and of ALS; fixed so that reruns agree.
+SEED = 42
+MENU_KEYS = ["user_id", "restaurant_id", "menu_id"]
+RESTAURANT_KEYS = ["user_id", "restaurant_id"]
+
 
 class Area:
     """The shared building blocks of one data folder, built lazily."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, seed: int = SEED):
+        self.spark = spark
+        self.seed = seed
         self.src = Sources(spark, folder)
         self._memo: dict[str, DataFrame] = {}
 
@@ -89,6 +96,46 @@ class Area:
         return self._get("restaurant_candidates", lambda: R.restaurant_candidates(
             self.near_km, self.src.reviews))
 
+    @property
+    def restaurant_ratings(self) -> DataFrame:
+        return self._get("restaurant_ratings",
+                         lambda: R.restaurant_ratings(self.src.reviews))
+
+    @property
+    def menu_split(self) -> DataFrame:
+        return self._get("menu_split", lambda: M.holdout_split(
+            self.menu_ratings, MENU_KEYS, self.seed))
+
+    @property
+    def restaurant_split(self) -> DataFrame:
+        return self._get("restaurant_split", lambda: M.holdout_split(
+            self.restaurant_ratings, RESTAURANT_KEYS, self.seed))
+
+    @property
+    def menu_model(self) -> M.FactorModel:
+        return self._get("menu_model", lambda: M.fit_factor_model(
+            self.spark, self.menu_split.where(~F.col("held_out")), "user_id",
+            "menu_id", seed=self.seed))
+
+    @property
+    def restaurant_model(self) -> M.FactorModel:
+        return self._get("restaurant_model", lambda: M.fit_factor_model(
+            self.spark, self.restaurant_split.where(~F.col("held_out")),
+            "user_id", "restaurant_id", seed=self.seed))
+
+    @property
+    def mf_menu_scores(self) -> DataFrame:
+        return M.predict(self.menu_candidates, self.menu_model, "user_id", "menu_id")
+
+    @property
+    def mf_menu_restaurant_scores(self) -> DataFrame:
+        return cf.restaurant_rollup(self.mf_menu_scores)
+
+    @property
+    def mf_restaurant_scores(self) -> DataFrame:
+        return M.predict(self.restaurant_candidates, self.restaurant_model,
+                         "user_id", "restaurant_id")
+
 
 # --- sources and filters -------------------------------------------------
 
@@ -262,3 +309,86 @@ def stale_score_rows(spark: SparkSession, folder: str) -> DataFrame:
     a = Area(spark, folder)
     fresh = a.cf_restaurant_scores().select("user_id", "restaurant_id")
     return a.src.user_predict.join(fresh, ["user_id", "restaurant_id"], "left_anti")
+
+
+# --- matrix factorisation ------------------------------------------------
+
+def rating_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    return Area(spark, folder).menu_split.select(*MENU_KEYS, "rating", "held_out")
+
+
+def menu_factor_model(spark: SparkSession, folder: str) -> DataFrame:
+    return Area(spark, folder).menu_model.table
+
+
+def restaurant_factor_model(spark: SparkSession, folder: str) -> DataFrame:
+    return Area(spark, folder).restaurant_model.table
+
+
+def mf_menu_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return Area(spark, folder).mf_menu_scores
+
+
+def mf_menu_restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return Area(spark, folder).mf_menu_restaurant_scores
+
+
+def mf_restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return Area(spark, folder).mf_restaurant_scores
+
+
+def top_mf_menus(spark: SparkSession, folder: str) -> DataFrame:
+    ranked = top_k(mf_menu_scores(spark, folder), "user_id",
+                   [score_order("predict"), F.col("restaurant_id").asc(),
+                    F.col("menu_id").asc()])
+    return ranked.select("user_id", "rank", "restaurant_id", "menu_id", "predict")
+
+
+def menu_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    a = Area(spark, folder)
+    return M.holdout_rmse(a.menu_split.where(F.col("held_out")), a.menu_model,
+                          "user_id", "menu_id")
+
+
+def restaurant_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    a = Area(spark, folder)
+    return M.holdout_rmse(a.restaurant_split.where(F.col("held_out")),
+                          a.restaurant_model, "user_id", "restaurant_id")
+
+
+def bias_only_restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
+    a = Area(spark, folder)
+    model = M.bias_model(spark, a.restaurant_ratings, "user_id", "restaurant_id")
+    return M.predict(a.restaurant_candidates, model, "user_id", "restaurant_id")
+
+
+# --- combined reports ----------------------------------------------------
+
+def blended_restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
+    a = Area(spark, folder)
+    keys = ["user_id", "restaurant_id"]
+    cf_s = a.cf_restaurant_scores().withColumnRenamed("predict", "cf_predict")
+    mf_s = a.mf_restaurant_scores.withColumnRenamed("predict", "mf_predict")
+    both = cf_s.join(mf_s, keys, "full")
+    blend = F.coalesce((F.col("cf_predict") + F.col("mf_predict")) / 2,
+                       F.col("cf_predict"), F.col("mf_predict"))
+    return both.select(*keys, "cf_predict", "mf_predict", blend.alias("predict"))
+
+
+def scoring_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    a = Area(spark, folder)
+    cf_n = a.cf_restaurant_scores().groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("cf_restaurants"))
+    menu_n = a.menu_candidates.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("mf_menus"),
+        F.count_distinct("restaurant_id").alias("mf_menu_restaurants"))
+    rest_n = a.restaurant_candidates.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("mf_restaurants"))
+    zero = F.lit(0).cast("bigint")
+    return (a.anchors.join(cf_n, "user_id", "left").join(menu_n, "user_id", "left")
+            .join(rest_n, "user_id", "left")
+            .select("user_id",
+                    (F.col("lat").isNotNull() & F.col("lng").isNotNull()).alias("has_position"),
+                    *[F.coalesce(c, zero).alias(c) for c in
+                      ("cf_restaurants", "mf_menus", "mf_menu_restaurants",
+                       "mf_restaurants")]))
