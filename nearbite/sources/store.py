@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
@@ -96,14 +97,30 @@ class TableStore:
         return bool(self._fs.exists(self._Path(f"{self.root}/_done/{flag}")))
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` plus the stored rows whose key the batch lacks.
+def upsert(stored: DataFrame, batch: DataFrame, keys: list[str],
+           update: list[str] | None = None) -> DataFrame:
+    """Insert new keys; for existing keys overwrite the ``update`` columns.
 
-    Batch values win, NULLs included; stored rows are never deleted.  The
-    batch must hold each key once.
+    ``update`` defaults to every non-key column.  Batch values win, NULLs
+    included; columns outside ``update`` keep their stored value; stored rows
+    whose key the batch lacks are kept.  The batch must hold each key once.
     """
-    kept = stored.join(batch.select(*keys), keys, "left_anti")
-    return kept.unionByName(batch.select(*stored.columns))
+    values = [c for c in stored.columns if c not in keys]
+    update = values if update is None else update
+    incoming = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in values],
+                            F.lit(True).alias("_in_batch"))
+    joined = stored.withColumn("_in_stored", F.lit(True)).join(incoming, keys, "full")
+    out = []
+    for c in stored.columns:
+        if c in keys:
+            out.append(F.col(c))
+        elif c in update:
+            out.append(F.when(F.col("_in_batch"), F.col(f"_b_{c}"))
+                       .otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.when(F.col("_in_stored"), F.col(c))
+                       .otherwise(F.col(f"_b_{c}")).alias(c))
+    return joined.select(*out)
 
 
 def upsert_into(store: TableStore, name: str, initial: DataFrame,
