@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import great_circle_m, law_of_cosines_km
 from ..functions.ranking import score_order, top_k
-from ..operators import cf, factorization as M, ratings as R, similarity as S
+from ..operators import cf, factorization as M, ratings as R, reshape, similarity as S
 from ..sources.tables import Sources
 
 # Seed of the hold-out split and of ALS; fixed so that reruns agree.
@@ -198,6 +198,21 @@ def restaurant_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return R.restaurant_ratings(Sources(spark, folder).reviews)
 
 
+MENU_ITEM = ["restaurant_id", "menu_id"]
+
+
+def rating_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu-by-user mean ratings in the tiled wide form (see ``reshape``)."""
+    rated = R.rated_reviews(Sources(spark, folder).reviews).select(
+        "user_id", "restaurant_id", R.menu_key().alias("menu_id"), "like_dislike")
+    return reshape.rating_matrix(rated, MENU_ITEM, "like_dislike")
+
+
+def unpivot_rating_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The rated cells of ``rating_matrix`` as long rows: a lossless round trip."""
+    return reshape.unpivot_rating_matrix(rating_matrix(spark, folder), MENU_ITEM)
+
+
 def local_menu_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return Area(spark, folder).local_menu_ratings
 
