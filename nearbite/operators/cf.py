@@ -11,17 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .ratings import as_anchor
 from .similarity import positive_edges
 
 
-def weighted_neighbour_ratings(local_ratings: DataFrame,
+def weighted_neighbour_ratings(near: DataFrame, ratings: DataFrame,
                                edges: DataFrame) -> DataFrame:
-    """Local menu ratings of positively weighted raters, with the weight."""
+    """Menu ratings near each anchor by its positively weighted raters.
+
+    The anchor's nearby restaurants are paired with its positive edges first
+    (both keyed by the anchor), and the pairs then pick out the raters' own
+    ratings by (rater, restaurant).  This never builds every local rating of
+    every rater, only those of raters the anchor weighs, which is a fraction
+    of the neighbourhood fan-out.
+    """
     weights = positive_edges(edges).select(
         F.col("user_id").alias("anchor_id"),
         F.col("target_user_id").alias("user_id"),
         F.col("similarity").alias("weight"))
-    return (local_ratings.join(weights, ["anchor_id", "user_id"])
+    reach = as_anchor(near).join(weights, "anchor_id")
+    return (reach.join(ratings, ["user_id", "restaurant_id"])
             .select("anchor_id", "user_id", "restaurant_id", "menu_id",
                     "rating", "weight"))
 

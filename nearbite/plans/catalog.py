@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import great_circle_m, law_of_cosines_km
 from ..functions.ranking import score_order, top_k
 from ..operators import cf, factorization as M, ratings as R, reshape, similarity as S
+from ..session import run_folder
 from ..sources.tables import Sources
 
 # Seed of the hold-out split and of ALS; fixed so that reruns agree.
@@ -26,37 +27,56 @@ RESTAURANT_KEYS = ["user_id", "restaurant_id"]
 
 
 class Area:
-    """The shared building blocks of one data folder, built lazily."""
-
-    def __init__(self, spark: SparkSession, folder: str, seed: int = SEED):
+    """The shared building blocks of one data folder, built lazily.
+
+    With ``materialise`` the blocks that several outputs share (positions,
+    neighbourhoods, rating tables, varied raters) are written as Parquet to a
+    fresh folder under the shared folder on first use and read back, so a job
+    that derives several tables from them computes each once instead of once
+    per output, and later stages read a columnar file (with pruning and
+    pushed filters) instead of re-running the lineage.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, seed: int = SEED,
+                 materialise: bool = False):
         self.spark = spark
         self.seed = seed
+        self.materialise = materialise
         self.src = Sources(spark, folder)
         self._memo: dict[str, DataFrame] = {}
 
-    def _get(self, name, build):
+    def _get(self, name, build, shared: bool = False):
         if name not in self._memo:
-            self._memo[name] = build()
+            df = build()
+            if shared and self.materialise:
+                path = run_folder(self.spark, f"area-{name}")
+                df.write.parquet(path)
+                df = self.spark.read.parquet(path)
+            self._memo[name] = df
         return self._memo[name]
 
     @property
     def anchors(self) -> DataFrame:
         return self._get("anchors", lambda: R.active_users(self.src.users,
-                                                           self.src.reviews))
+                                                           self.src.reviews),
+                         shared=True)
 
     @property
     def near_m(self) -> DataFrame:
         return self._get("near_m", lambda: R.near_3000m(self.anchors,
-                                                        self.src.restaurants))
+                                                        self.src.restaurants),
+                         shared=True)
 
     @property
     def near_km(self) -> DataFrame:
         return self._get("near_km", lambda: R.near_3km(self.anchors,
-                                                       self.src.restaurants))
+                                                       self.src.restaurants),
+                         shared=True)
 
     @property
     def menu_ratings(self) -> DataFrame:
-        return self._get("menu_ratings", lambda: R.menu_ratings(self.src.reviews))
+        return self._get("menu_ratings", lambda: R.menu_ratings(self.src.reviews),
+                         shared=True)
 
     @property
     def local_menu_ratings(self) -> DataFrame:
@@ -66,7 +86,8 @@ class Area:
     @property
     def varied(self) -> DataFrame:
         return self._get("varied", lambda: S.varied_raters(self.near_m,
-                                                           self.menu_ratings))
+                                                           self.menu_ratings),
+                         shared=True)
 
     @property
     def similarity(self) -> DataFrame:
@@ -79,7 +100,7 @@ class Area:
 
     def cf_menu_scores(self, edges: DataFrame | None = None) -> DataFrame:
         weighted = cf.weighted_neighbour_ratings(
-            self.local_menu_ratings,
+            self.near_m, self.menu_ratings,
             self.user_similarity if edges is None else edges)
         return cf.cf_menu_scores(weighted)
 
@@ -99,7 +120,7 @@ class Area:
     @property
     def restaurant_ratings(self) -> DataFrame:
         return self._get("restaurant_ratings",
-                         lambda: R.restaurant_ratings(self.src.reviews))
+                         lambda: R.restaurant_ratings(self.src.reviews), shared=True)
 
     @property
     def menu_split(self) -> DataFrame:
@@ -291,7 +312,7 @@ def similarity_edge_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_neighbour_ratings(spark: SparkSession, folder: str) -> DataFrame:
     a = Area(spark, folder)
-    return cf.weighted_neighbour_ratings(a.local_menu_ratings, a.user_similarity)
+    return cf.weighted_neighbour_ratings(a.near_m, a.menu_ratings, a.user_similarity)
 
 
 def cf_menu_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,30 +37,30 @@ def review_validation(spark: SparkSession, folder: str) -> DataFrame:
 # --- daily jobs -------------------------------------------------------------
 
 def similarity_daily_update(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.similarity_update(Area(spark, folder), _store(spark, "similarity"))
+    return jobs.similarity_update(Area(spark, folder, materialise=True), _store(spark, "similarity"))
 
 
 def cf_daily_update(spark: SparkSession, folder: str) -> DataFrame:
-    area, store = Area(spark, folder), _store(spark, "cf")
+    area, store = Area(spark, folder, materialise=True), _store(spark, "cf")
     jobs.similarity_update(area, store)
     return jobs.cf_update(area, store)
 
 
 def mf_menu_daily_update(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.menu_model_update(Area(spark, folder), _store(spark, "menu-model"))
+    return jobs.menu_model_update(Area(spark, folder, materialise=True), _store(spark, "menu-model"))
 
 
 def mf_restaurant_daily_update(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.restaurant_model_update(Area(spark, folder),
+    return jobs.restaurant_model_update(Area(spark, folder, materialise=True),
                                         _store(spark, "restaurant-model"))
 
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.nightly_refresh(Area(spark, folder), _store(spark, "nightly"))
+    return jobs.nightly_refresh(Area(spark, folder, materialise=True), _store(spark, "nightly"))
 
 
 def batched_score_export(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.export_scores(Area(spark, folder).cf_restaurant_scores(),
+    return jobs.export_scores(Area(spark, folder, materialise=True).cf_restaurant_scores(),
                               _store(spark, "export"))
 
 
