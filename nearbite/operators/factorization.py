@@ -6,8 +6,8 @@ The model predicts ``clip(mu + b(u) + b(i) + p(u).q(i), 0, 1)``:
 * item biases are damped means of ``r - mu`` (damping 10), user biases damped
   means of ``r - mu - b(i)`` (damping 15), both plain grouped aggregations;
 * the latent factors come from MLlib's ALS fitted to the residuals
-  ``r - mu - b(u) - b(i)``.  ALS wants 32-bit ids, so users and items are
-  mapped through dense id tables materialised once per fit.
+  ``r - mu - b(u) - b(i)``.  ALS wants 32-bit ids; ids outside that range
+  are mapped through dense id tables materialised once per fit.
 
 A user or item unknown to the model adds neither its bias nor a dot product,
 so an unseen pair scores ``clip(mu)``; NULL and NaN never reach the clamp.
@@ -101,19 +101,43 @@ class FactorModel:
         return self.table.where(F.col("kind") == "item")
 
 
+def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the shared folder, read back."""
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _fits_int(train: DataFrame, user: str, item: str) -> bool:
+    """True when every user and item id is a 32-bit integer already."""
+    lo, hi = -(2 ** 31), 2 ** 31 - 1
+    row = train.agg(F.min(user), F.max(user), F.min(item), F.max(item)).first()
+    return all(v is None or lo <= v <= hi for v in row)
+
+
 def fit_factor_model(spark: SparkSession, train: DataFrame, user: str, item: str,
                      rank: int = 10, max_iter: int = 10, reg: float = 0.1,
                      seed: int = 42) -> FactorModel:
     """Fit biases and ALS factors on ``train`` (user, item, rating).
 
-    The model table is written once to the shared folder and read back, so
-    scoring plans reuse it instead of refitting.
+    The training ratings and the bias tables are written once to the shared
+    folder, so the several passes of the fit read them instead of re-running
+    their lineage.  Ids that are 32-bit integers already go to ALS as they
+    are; only wider ids take the dense numbering.  The model table is written
+    once and read back, so scoring plans reuse it instead of refitting.
     """
-    train = train.select(user, item, "rating").where(F.col("rating").isNotNull())
+    train = _written(spark, train.select(user, item, "rating")
+                     .where(F.col("rating").isNotNull()), "factor-train")
     mu = mean_rating(train)
     item_bias, user_bias = damped_biases(train, user, item, mu)
-    user_idx = dense_ids(train, user)
-    item_idx = dense_ids(train, item)
+    item_bias = _written(spark, item_bias, "factor-item-bias")
+    user_bias = _written(spark, user_bias, "factor-user-bias")
+    if _fits_int(train, user, item):
+        user_idx = user_bias.select(user, F.col(user).cast("int").alias("idx"))
+        item_idx = item_bias.select(item, F.col(item).cast("int").alias("idx"))
+    else:
+        user_idx = dense_ids(train, user)
+        item_idx = dense_ids(train, item)
     resid = (train.join(item_bias, item).join(user_bias, user)
              .join(user_idx.withColumnRenamed("idx", "u"), user)
              .join(item_idx.withColumnRenamed("idx", "i"), item)
