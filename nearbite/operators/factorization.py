@@ -66,12 +66,14 @@ def mean_rating(train: DataFrame) -> float:
 def dense_ids(ids: DataFrame, col: str) -> DataFrame:
     """(col, idx) with idx = 0..n-1, stable across recomputation.
 
-    The distinct ids are checkpointed to reliable storage, which fixes their
-    partitions and order; each id's index is its partition's offset plus its
-    position inside the partition.  Only one count per partition reaches the
-    driver.
+    The distinct ids are written once to the shared folder and read back,
+    which fixes their partitions and order; each id's index is its
+    partition's offset plus its position inside the partition.  Only one
+    count per partition reaches the driver.
     """
-    distinct = ids.select(col).where(F.col(col).isNotNull()).distinct().checkpoint()
+    distinct = _written(ids.sparkSession,
+                        ids.select(col).where(F.col(col).isNotNull()).distinct(),
+                        f"dense-ids-{col}")
     part = F.spark_partition_id()
     counts = sorted(distinct.groupBy(part.alias("p")).count().collect())
     offsets, total = {}, 0
