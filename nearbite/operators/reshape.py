@@ -34,8 +34,9 @@ def rating_matrix(ratings: DataFrame, item_cols: list[str],
     """Tile long (user_id, item..., value) rows into the wide form.
 
     Each cell holds the mean of the user's non-NULL values for the item, so
-    raw reviews can be tiled directly; rows without a value make no cell.  Output columns: the item columns,
-    ``user_block``, then ``u0`` .. ``u{width-1}``.
+    raw reviews can be tiled directly; rows without a value make no cell.
+    Output columns: the item columns, ``user_block``, then ``u0`` ..
+    ``u{width-1}``.
     """
     # Integer arithmetic keeps 64-bit ids exact; pmod handles negative ids.
     slot = F.pmod(F.col("user_id"), F.lit(width).cast("bigint"))
