@@ -57,8 +57,9 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
 def fill_sentinel(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace NULL (and NaN) in ``columns`` by that column's minimum minus 1.
 
-    The minima are one aggregated row, joined to every row by a broadcast
-    of that single row.
+    The minima are one aggregated row of one value per column; that row is
+    the only thing read back, and the fill is a plain projection with the
+    minima as literals.
     """
     def missing(c):
         dtype = df.schema[c].dataType
@@ -66,18 +67,19 @@ def fill_sentinel(df: DataFrame, columns: list[str]) -> DataFrame:
             return F.col(c).isNull() | F.isnan(c)
         return F.col(c).isNull()
 
-    minima = df.agg(*[F.min(F.when(~missing(c), F.col(c))).alias(f"_min_{c}")
-                      for c in columns])
-    joined = df.crossJoin(F.broadcast(minima))
+    minima = df.agg(*[F.min(F.when(~missing(c), F.col(c))).alias(c)
+                      for c in columns]).first()
     out = []
     for f in df.schema.fields:
         c = f.name
         if c in columns:
-            filled = F.when(missing(c), F.col(f"_min_{c}") - 1).otherwise(F.col(c))
+            low = minima[c]
+            sentinel = F.lit(None) if low is None else F.lit(low) - 1
+            filled = F.when(missing(c), sentinel).otherwise(F.col(c))
             out.append(filled.cast(f.dataType).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return df.select(*out)
 
 
 def narrow_types(profile: DataFrame, current_types: dict[str, str]) -> DataFrame:
