@@ -47,3 +47,23 @@ def restaurant_rollup(menu_scores: DataFrame) -> DataFrame:
     """Unweighted mean of menu scores per (user_id, restaurant_id)."""
     return (menu_scores.groupBy("user_id", "restaurant_id")
             .agg(F.avg("predict").alias("predict")))
+
+
+def holdout_error(held_out: DataFrame, menu_scores: DataFrame,
+                  mu: float) -> DataFrame:
+    """One row: held-out ratings, how many got a score, and the errors.
+
+    ``held_out`` holds (user_id, restaurant_id, menu_id, rating) kept out of
+    the ratings the scores were built from.  Only scored rows count towards
+    ``rmse`` and ``baseline_rmse`` (the error of the training mean ``mu``
+    on the same rows), so the two are comparable.
+    """
+    keys = ["user_id", "restaurant_id", "menu_id"]
+    scored = held_out.select(*keys, "rating").join(
+        menu_scores.select(*keys, "predict"), keys, "left")
+    err = F.col("rating") - F.col("predict")
+    base = F.when(F.col("predict").isNotNull(), F.col("rating") - F.lit(mu))
+    return scored.agg(F.count(F.lit(1)).alias("n_held_out"),
+                      F.count("predict").alias("n_scored"),
+                      F.sqrt(F.avg(err * err)).alias("rmse"),
+                      F.sqrt(F.avg(base * base)).alias("baseline_rmse"))

@@ -386,6 +386,23 @@ def menu_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
                           "user_id", "menu_id")
 
 
+def cf_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out error of the weighted-neighbour menu scores.
+
+    The menu ratings are split as for the menu model; similarities and
+    scores are rebuilt from the training part only (neighbourhoods stay the
+    same), and each held-out rating is compared with the score of its own
+    (user, restaurant, menu), so a rating never predicts itself.
+    """
+    a = Area(spark, folder)
+    train = a.menu_split.where(~F.col("held_out")).drop("held_out")
+    held = a.menu_split.where(F.col("held_out")).drop("held_out")
+    edges = S.similarity_frame(a.near_m, train).select(
+        "user_id", "target_user_id", "similarity")
+    scores = cf.cf_menu_scores(cf.weighted_neighbour_ratings(a.near_m, train, edges))
+    return cf.holdout_error(held, scores, M.mean_rating(train))
+
+
 def restaurant_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     a = Area(spark, folder)
     return M.holdout_rmse(a.restaurant_split.where(F.col("held_out")),
