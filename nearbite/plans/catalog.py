@@ -428,6 +428,13 @@ def blended_restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
     return both.select(*keys, "cf_predict", "mf_predict", blend.alias("predict"))
 
 
+def top_blended_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's ten best restaurants by the blended score, ties by id."""
+    ranked = top_k(blended_restaurant_scores(spark, folder), "user_id",
+                   [score_order("predict"), F.col("restaurant_id").asc()])
+    return ranked.select("user_id", "rank", "restaurant_id", "predict")
+
+
 def scoring_coverage(spark: SparkSession, folder: str) -> DataFrame:
     a = Area(spark, folder)
     cf_n = a.cf_restaurant_scores().groupBy("user_id").agg(
