@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,15 @@ def components(links: DataFrame) -> DataFrame:
         roots = lower.select(F.col("node").alias("root"), F.col("component").alias("top"))
         labels = stored(lower.join(roots, lower["component"] == roots["root"])
                         .select("node", F.col("top").alias("component")), "labels")
+
+
+def first_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the first node reachable over the given links."""
+    root = np.arange(size)
+    while len(one):
+        low = np.minimum(root[one], root[other])
+        if (low == root[one]).all() and (low == root[other]).all():
+            break
+        np.minimum.at(root, one, low)
+        np.minimum.at(root, other, low)
+    return root

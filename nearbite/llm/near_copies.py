@@ -8,12 +8,10 @@ sends all shingles to one coordinate, so every coordinate fills whatever the
 set's size.  Two sets agree in a coordinate with a probability equal to their
 Jaccard similarity, and short documents need no more than long ones.
 
-Equal sets are merged first.  Coordinates are hashed in bands; documents that
-share a band are candidates, and a pair links only if its full sets pass the
-threshold.  Candidates are checked in two steps so that a large group of near
-copies does not turn into all of its pairs: first every document against the
-smallest document it shares a band with, then, only in bands whose documents
-are still in different components, all pairs between those components.
+Equal sets are merged first.  Coordinates are hashed in bands, and documents
+that share a band are candidates.  Candidates form families; within a family
+every pair is compared on its full sets, in blocks of a bounded number of
+documents, and only the links that hold a group together leave a task.
 """
 
 from __future__ import annotations
@@ -25,15 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import components
+from .components import components, first_reachable
 from .storage import stored
 from .texts import mix, shingle_sets, small_batches
 
 # A pair at the threshold of 0.75 misses all bands with a probability of 0.0002.
 BANDS, ROWS = 32, 5
 
-# Documents compared with one copy of another document's text.
-MEMBERS = 512
+# Documents of a family compared at a time.
+BLOCK = 512
 
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -92,52 +90,69 @@ def sketched(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (a, b) whose full shingle sets are similar enough.
+def links_in_block(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the first one it hangs together with by links of full sets.
 
-    Each ``a`` is compared in groups of at most about ``MEMBERS`` partners, so
-    its text is copied once per group and no task gets all of its partners.
+    Sets link if 100 * intersection >= percent * union.  Where ``sides`` has
+    two values, only sets of different sides are compared.
     """
-    groups = stored(pairs.groupBy("a").agg(
-        F.ceil(F.count("*") / F.lit(MEMBERS)).cast("int").alias("parts")), "pair-groups")
-    centres = groups.select("a", F.col("a").alias("id"),
-                            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                            F.lit(False).alias("member"))
-    members = pairs.join(groups, "a").select(
-        "a", F.col("b").alias("id"), F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"),
-        F.lit(True).alias("member"))
-    wanted = centres.unionByName(members)
-    texts = (docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id"))
-             .select("a", "part", "member", "id", "text")
-             .repartition("a", "part").sortWithinPartitions("a", "part", "member"))
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    known, items = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(known), np.int64)
+    one, other = [], []
+    for k in range(len(sets) - 1):
+        if sides[k] != sides[-1] or sides[0] == sides[-1]:
+            own = items[starts[k]:starts[k] + sizes[k]]
+            marked[own] = 1
+            first = k + 1 if sides[0] == sides[-1] else int(np.searchsorted(sides, sides[-1]))
+            shared = np.add.reduceat(marked[items[starts[first]:]], starts[first:] - starts[first])
+            marked[own] = 0
+            found = np.flatnonzero(100 * shared >= percent * (sizes[k] + sizes[first:] - shared)) + first
+            one.append(np.full(len(found), k))
+            other.append(found)
+    return first_reachable(len(sets), np.concatenate(one), np.concatenate(other))
+
+
+def confirmed(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the documents of each family (columns id and family).
+
+    A family of several blocks is compared block by block, so no task gets
+    more than two blocks of it.
+    """
+    parts = stored(families.groupBy("family").agg(
+        F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("parts")), "family-sizes")
+    dealt = (families.join(parts, "family")
+             .withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("id", "family", "own", F.least("own", "other").alias("low"),
+                     F.greatest("own", "other").alias("high")))
+    texts = (docs.select("doc_id", "text").join(dealt, F.col("doc_id") == F.col("id"))
+             .select("family", "low", "high", "own", "id", "text")
+             .repartition("family", "low", "high")
+             .sortWithinPartitions("family", "low", "high", "own", "id"))
 
     def run(batches):
-        centre, against = None, []
+        def flush():
+            ids = np.array([h[1] for h in held], np.int64)
+            root = links_in_block([h[2] for h in held], np.array([h[0] for h in held]), percent)
+            linked = root != np.arange(len(ids))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(ids[linked]), pa.array(ids[root[linked]])], names=["a", "b"])
+        key, held = None, []
         for batch in small_batches(batches, "text"):
-            keys = zip(batch.column("a").to_pylist(), batch.column("part").to_pylist())
-            members, ids = batch.column("member").to_pylist(), batch.column("id").to_pylist()
-            links = []
-            for key, member, i, items in zip(keys, members, ids, shingle_sets(batch.column("text"))):
-                if key != centre:
-                    centre, against = key, []
-                if not member:
-                    against.append(items)
-                elif any(similar(items, other, percent) for other in against):
-                    links.append((key[0], i))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
-
-    return texts.mapInArrow(run, "a bigint, b bigint").distinct()
-
-
-def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    """Whether 100 * intersection >= percent * union, for sorted distinct hashes."""
-    small, large = sorted((len(one), len(other)))
-    if 100 * small < percent * large:
-        return False
-    both = np.sort(np.concatenate([one, other]), kind="stable")
-    shared = int((both[1:] == both[:-1]).sum())
-    return 100 * shared >= percent * (small + large - shared)
+            columns = [batch.column(c).to_pylist() for c in ("family", "low", "high", "own", "id")]
+            for *block, own, i, items in zip(*columns, shingle_sets(batch.column("text"))):
+                if block != key:
+                    if len(held) > 1:
+                        yield flush()
+                    key, held = block, []
+                if len(items):
+                    held.append((own, i, items))
+        if len(held) > 1:
+            yield flush()
+
+    return texts.mapInArrow(run, "a bigint, b bigint")
 
 
 def near_copies(docs: DataFrame, percent: int = 75, bands: int = BANDS,
@@ -154,32 +169,18 @@ def near_copies(docs: DataFrame, percent: int = 75, bands: int = BANDS,
     classes = stored(
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
         .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "sets")
-    # Rows that repeat a doc_id with another text tie their sets together.
-    repeated = (sketches.where("n_shingles > 0").select("doc_id", "set_key").join(
-        classes.select("set_key", "id"), "set_key").where("doc_id <> id")
-        .select(F.col("id").alias("a"), F.col("doc_id").alias("b")))
-    same_id = repeated.join(classes.select(F.col("id").alias("b")).distinct(), "b", "left_semi")
-
-    buckets = stored(classes.select("id", F.explode("bands").alias("bucket")), "buckets")
-    shared = (buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    every = stored(classes.select("id", F.explode("bands").alias("bucket")), "buckets")
+    shared = (every.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").select("bucket", "first"))
-    nearest = (buckets.join(shared, "bucket").where("first < id").groupBy("id")
-               .agg(F.min("first").alias("a")).select("a", F.col("id").alias("b")))
-    tried = stored(nearest, "first-pairs")
-    links = stored(confirmed(docs, tried, percent).unionByName(same_id.select("a", "b")), "first-links")
-
-    grouped = components(links)
-    placed = stored(buckets.join(grouped, buckets["id"] == grouped["node"], "left")
-                    .select("bucket", "id", F.coalesce("component", "id").alias("group")), "placed")
-    mixed = (placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low < high").select("bucket"))
-    open_ones = stored(placed.join(mixed, "bucket"), "open-buckets")
-    others = open_ones.select("bucket", F.col("id").alias("b"), F.col("group").alias("other"))
-    rest = (open_ones.join(others, "bucket").where("id < b and group <> other")
-            .select(F.col("id").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti"))
-    more = confirmed(docs, stored(rest, "other-pairs"), percent)
-
-    named = components(links.unionByName(more))
+    candidates = every.join(shared, "bucket").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    families = components(candidates).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    links = confirmed(docs, families, percent)
+    # Rows that repeat a doc_id with another text tie their sets together.
+    repeated = (sketches.where("n_shingles > 0").select("doc_id", "set_key")
+                .join(classes.select("set_key", "id"), "set_key").where("doc_id <> id")
+                .join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+                .select(F.col("id").alias("a"), F.col("doc_id").alias("b")))
+    named = components(links.unionByName(repeated))
     of_set = classes.join(named, classes["id"] == named["node"], "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
     return (sketches.join(of_set, "set_key", "left")

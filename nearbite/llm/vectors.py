@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import components
+from .components import components, first_reachable
 from .storage import stored
 from .texts import mix
 
@@ -64,13 +64,7 @@ def linked_in_block(cell: int, vectors: np.ndarray, all_cells: np.ndarray, copie
         first[at:at + len(a)] = a[np.arange(len(a)), (a == b).argmax(axis=1)] == cell
     one, other = one[first], other[first]
     counts = np.bincount(one, copies[other], len(vectors)) + np.bincount(other, copies[one], len(vectors))
-    root = np.arange(len(vectors))
-    while len(one):
-        low = np.minimum(root[one], root[other])
-        if (low == root[one]).all() and (low == root[other]).all():
-            break
-        np.minimum.at(root, one, low)
-        np.minimum.at(root, other, low)
+    root = first_reachable(len(vectors), one, other)
     return counts.astype(np.int64), root
 
 
