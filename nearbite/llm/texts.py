@@ -103,7 +103,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix(out)
 
 
-def small_batches(batches, column: str, limit: int = 1 << 22):
+def small_batches(batches, column: str, limit: int = 1 << 21):
     """Cut Arrow batches so that a part holds ``limit`` bytes of ``column``, or one row."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))

@@ -27,7 +27,7 @@ _SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
           r"|\s+(?!\S)|\s+")
 
 # Distinct words kept before the table starts anew.
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 1 << 17
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -73,7 +73,7 @@ class WordEncoder:
         byte = _bytes_of_characters()
         ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in specials}
-        self._whole = Tokenizer.from_str(content)
+        self._content, self._whole = content, None
         self._bpe = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks,
                                       special_tokens={})
         self.token_bytes = {i: token for token, i in ranks.items()}
@@ -127,6 +127,7 @@ class WordEncoder:
         words, ends, whole = [], [], {}
         for k, text in enumerate(texts):
             if text and any(s in text for s in self._specials):
+                self._whole = self._whole or Tokenizer.from_str(self._content)
                 found = self._whole.encode(text, add_special_tokens=False)
                 whole[k] = np.array(found.ids, np.uint32)
             elif text:
