@@ -6,8 +6,8 @@ The model predicts ``clip(mu + b(u) + b(i) + p(u).q(i), 0, 1)``:
 * item biases are damped means of ``r - mu`` (damping 10), user biases damped
   means of ``r - mu - b(i)`` (damping 15), both plain grouped aggregations;
 * the latent factors come from MLlib's ALS fitted to the residuals
-  ``r - mu - b(u) - b(i)``.  ALS wants 32-bit ids; ids outside that range
-  are mapped through dense id tables materialised once per fit.
+  ``r - mu - b(u) - b(i)``.  ALS wants 32-bit ids, so every
+  id is numbered by its hash and value, whatever its range.
 
 A user or item unknown to the model adds neither its bias nor a dot product,
 so an unseen pair scores ``clip(mu)``; NULL and NaN never reach the clamp.
@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,11 @@ from ..session import run_folder
 ITEM_DAMPING = 10.0
 USER_DAMPING = 15.0
 
+ALS_BLOCKS = 10
+
+# Hash buckets in which ids are numbered.
+ID_BUCKETS = 256
+
 MODEL_SCHEMA = "kind string, id bigint, bias double, factors array<float>"
 
 
@@ -63,30 +68,23 @@ def mean_rating(train: DataFrame) -> float:
     return float(value) if value is not None else 0.0
 
 
-def dense_ids(ids: DataFrame, col: str) -> DataFrame:
-    """(col, idx) with idx = 0..n-1, stable across recomputation.
+def numbered(rows: DataFrame, col: str, buckets: int = ID_BUCKETS) -> DataFrame:
+    """``rows``, one per id, with ``idx`` = 0..n-1, which depends on the ids only.
 
-    The distinct ids are written once to the shared folder and read back,
-    which fixes their partitions and order; each id's index is its
-    partition's offset plus its position inside the partition.  Only one
-    count per partition reaches the driver.
+    An id falls into a bucket by its hash and is numbered there in id order,
+    after all ids of earlier buckets.  One count per bucket reaches the driver.
     """
-    distinct = _written(ids.sparkSession,
-                        ids.select(col).where(F.col(col).isNotNull()).distinct(),
-                        f"dense-ids-{col}")
-    part = F.spark_partition_id()
-    counts = sorted(distinct.groupBy(part.alias("p")).count().collect())
-    offsets, total = {}, 0
-    for row in counts:
-        offsets[row["p"]] = total
-        total += row["count"]
+    bucket = F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+    held = {r["bucket"]: r["count"] for r in rows.groupBy(bucket.alias("bucket")).count().collect()}
+    offsets, total = [], 0
+    for k in range(buckets):
+        offsets.append(total)
+        total += held.get(k, 0)
     if total >= 2 ** 31:
         raise ValueError(f"{total} distinct {col} values exceed 32-bit ids")
-    if not offsets:
-        return distinct.select(col, F.lit(0).cast("int").alias("idx")).limit(0)
-    offset_map = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
-    local = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
-    return distinct.select(col, (offset_map[part] + local).cast("int").alias("idx"))
+    within = F.row_number().over(Window.partitionBy(bucket).orderBy(col)) - 1
+    offset = F.element_at(F.array(*[F.lit(n) for n in offsets]), bucket + 1)
+    return rows.withColumn("idx", (offset + within).cast("int"))
 
 
 @dataclass
@@ -110,53 +108,40 @@ def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _fits_int(train: DataFrame, user: str, item: str) -> bool:
-    """True when every user and item id is a 32-bit integer already."""
-    lo, hi = -(2 ** 31), 2 ** 31 - 1
-    row = train.agg(F.min(user), F.max(user), F.min(item), F.max(item)).first()
-    return all(v is None or lo <= v <= hi for v in row)
-
-
 def fit_factor_model(spark: SparkSession, train: DataFrame, user: str, item: str,
                      rank: int = 10, max_iter: int = 10, reg: float = 0.1,
-                     seed: int = 42) -> FactorModel:
+                     seed: int = 42, blocks: int = ALS_BLOCKS) -> FactorModel:
     """Fit biases and ALS factors on ``train`` (user, item, rating).
 
     The training ratings and the bias tables are written once to the shared
     folder, so the several passes of the fit read them instead of re-running
-    their lineage.  Ids that are 32-bit integers already go to ALS as they
-    are; only wider ids take the dense numbering.  The model table is written
-    once and read back, so scoring plans reuse it instead of refitting.
+    their lineage; each bias table also holds the 32-bit number that ALS knows
+    its id by.  ALS starts its factors block by block, so ``blocks`` is part of
+    the model like ``seed`` and does not follow the size of the cluster.  The
+    model table is written once and read back, so scoring plans reuse it
+    instead of refitting.
     """
     train = _written(spark, train.select(user, item, "rating")
                      .where(F.col("rating").isNotNull()), "factor-train")
     mu = mean_rating(train)
     item_bias, user_bias = damped_biases(train, user, item, mu)
-    item_bias = _written(spark, item_bias, "factor-item-bias")
-    user_bias = _written(spark, user_bias, "factor-user-bias")
-    if _fits_int(train, user, item):
-        user_idx = user_bias.select(user, F.col(user).cast("int").alias("idx"))
-        item_idx = item_bias.select(item, F.col(item).cast("int").alias("idx"))
-    else:
-        user_idx = dense_ids(train, user)
-        item_idx = dense_ids(train, item)
-    resid = (train.join(item_bias, item).join(user_bias, user)
-             .join(user_idx.withColumnRenamed("idx", "u"), user)
-             .join(item_idx.withColumnRenamed("idx", "i"), item)
+    item_bias = _written(spark, numbered(
+        _written(spark, item_bias, "factor-item-bias"), item), "factor-items")
+    user_bias = _written(spark, numbered(
+        _written(spark, user_bias, "factor-user-bias"), user), "factor-users")
+    resid = (train.join(item_bias.withColumnRenamed("idx", "i"), item)
+             .join(user_bias.withColumnRenamed("idx", "u"), user)
              .select("u", "i", (F.col("rating") - mu - F.col("b_u") - F.col("b_i"))
                      .alias("residual")))
-    blocks = max(10, spark.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="u", itemCol="i",
               ratingCol="residual", seed=seed, nonnegative=False,
               coldStartStrategy="nan", numUserBlocks=blocks, numItemBlocks=blocks,
               checkpointInterval=5)
     fitted = als.fit(resid)
-    users = (user_idx.join(fitted.userFactors.withColumnRenamed("id", "idx"), "idx")
-             .join(user_bias, user)
+    users = (user_bias.join(fitted.userFactors.withColumnRenamed("id", "idx"), "idx")
              .select(F.lit("user").alias("kind"), F.col(user).alias("id"),
                      F.col("b_u").alias("bias"), F.col("features").alias("factors")))
-    items = (item_idx.join(fitted.itemFactors.withColumnRenamed("id", "idx"), "idx")
-             .join(item_bias, item)
+    items = (item_bias.join(fitted.itemFactors.withColumnRenamed("id", "idx"), "idx")
              .select(F.lit("item").alias("kind"), F.col(item).alias("id"),
                      F.col("b_i").alias("bias"), F.col("features").alias("factors")))
     glob = spark.createDataFrame([("global", None, mu, [])], MODEL_SCHEMA)

@@ -35,11 +35,17 @@ def test_split_depends_on_keys_only(spark):
     assert abs(len(held_a) / 20000 - 0.25) < 0.01
 
 
-def test_dense_ids_are_contiguous(spark):
+def test_numbers_depend_on_ids_only(spark):
     ids = spark.range(0, 5000, 1, 6).selectExpr("id * 1000003 + 4000000000 as big")
-    mapping = M.dense_ids(ids.union(ids), "big").collect()
-    assert sorted(r.idx for r in mapping) == list(range(5000))
-    assert len({r.big for r in mapping}) == 5000
+    numbers = M.numbered(ids, "big")
+    before = {r.big: r.idx for r in numbers.collect()}
+    assert sorted(before.values()) == list(range(5000))
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+    try:
+        assert {r.big: r.idx for r in numbers.collect()} == before
+        assert {r.big: r.idx for r in M.numbered(ids.repartition(5), "big").collect()} == before
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
 
 
 @pytest.fixture(scope="module")
