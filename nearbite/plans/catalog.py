@@ -375,7 +375,7 @@ def mf_restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_mf_menus(spark: SparkSession, folder: str) -> DataFrame:
     ranked = top_k(mf_menu_scores(spark, folder), "user_id",
-                   [score_order("predict"), F.col("restaurant_id").asc(),
+                   [F.col("predict").desc(), F.col("restaurant_id").asc(),
                     F.col("menu_id").asc()])
     return ranked.select("user_id", "rank", "restaurant_id", "menu_id", "predict")
 

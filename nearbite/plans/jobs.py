@@ -77,12 +77,16 @@ NIGHTLY_JOBS = (
 )
 
 
-def nightly_refresh(area: Area, store: TableStore) -> DataFrame:
-    """Run the four jobs in order, skipping those marked done; report rows."""
+def nightly_refresh(area: Area, store: TableStore, run: str) -> DataFrame:
+    """Run the four jobs in order; report the rows of each stored table.
+
+    Jobs that ``run`` has finished are skipped, so a stopped run goes on when
+    started again; another run on the same store does all of them anew.
+    """
     for table, job in NIGHTLY_JOBS:
-        if not store.marked(table):
+        if not store.marked(f"{run}/{table}"):
             job(area, store)
-            store.mark(table)
+            store.mark(f"{run}/{table}")
     counts = [store.read(t).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count")
               for t, _ in NIGHTLY_JOBS]

@@ -1,9 +1,10 @@
 """Named queries that store tables or run streams, plus compaction and sketches.
 
 Each function takes (spark, data folder).  Jobs that store tables write into
-a fresh store under the session's shared folder (``spark.checkpoint.dir``),
-starting from the stored tables of the data folder, and return what they
-stored, read back.
+a store under the shared folder (``spark.checkpoint.dir``), starting from the
+stored tables of the data folder, and return what they stored, read back.  The
+setting ``spark.nearbite.store`` names a store that later runs and restarted
+streams find again; without it every call starts afresh.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import compact, sketches
-from ..session import run_folder
+from ..session import named_folder, run_id
 from ..sources.store import TableStore
 from ..sources.tables import Sources, table_path
 from ..streaming import reviews as stream_jobs
@@ -21,7 +22,7 @@ from .catalog import Area, top_similar_users
 
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, run_folder(spark, purpose))
+    return TableStore(spark, named_folder(spark, purpose))
 
 
 # --- loading and validation -------------------------------------------------
@@ -56,7 +57,8 @@ def mf_restaurant_daily_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.nightly_refresh(Area(spark, folder, materialise=True), _store(spark, "nightly"))
+    return jobs.nightly_refresh(Area(spark, folder, materialise=True), _store(spark, "nightly"),
+                                run_id(spark))
 
 
 def batched_score_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +113,7 @@ def approx_top_similar_users(spark: SparkSession, folder: str) -> DataFrame:
 # --- streams ------------------------------------------------------------------
 
 def _stream_setup(spark: SparkSession, folder: str, purpose: str):
-    root = run_folder(spark, purpose)
+    root = named_folder(spark, purpose)
     stream = stream_jobs.review_stream(spark, table_path(folder, "reviews"))
     return stream, TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
 

@@ -62,3 +62,21 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to this call."""
     return f"{shared_folder(spark)}/nearbite/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def named_folder(spark: SparkSession, purpose: str) -> str:
+    """The folder of a job's tables and checkpoints.
+
+    With the setting ``spark.nearbite.store`` it is a lasting folder of that
+    name, which later runs find again; otherwise it is fresh.
+    """
+    name = spark.conf.get("spark.nearbite.store", None)
+    if not name:
+        return run_folder(spark, purpose)
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    return f"{base.rstrip('/')}/nearbite-{name}/{purpose}"
+
+
+def run_id(spark: SparkSession) -> str:
+    """``spark.nearbite.runId``, by which a restarted run knows its finished jobs, or a new one."""
+    return spark.conf.get("spark.nearbite.runId", None) or uuid.uuid4().hex[:12]

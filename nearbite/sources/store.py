@@ -1,12 +1,12 @@
 """Versioned Parquet tables with atomic replacement, upserts and batched files.
 
 A table lives in ``<root>/<name>/``.  Each write goes to a new snapshot
-folder; once every file of it is written, an empty marker
-``_commits/<version>.<snapshot>`` is created with create-if-absent
-semantics.  Readers take the highest committed version, so a failed or
-interrupted write never changes what readers see, and a rerun simply commits
-a later version.  The same layout works on HDFS and object stores through
-the Hadoop FileSystem API.
+folder; once every file of it is written, the marker ``_commits/<version>`` is
+created, which holds the snapshot's name.  Readers take the highest committed
+version, so a failed or interrupted write never changes what readers see.  A
+version has one marker, so of two writers one commits it and the other starts
+again from the table that the first one left.  The same layout works on HDFS
+and on object stores whose Hadoop client creates files exclusively.
 
 Plain Parquet cannot ``MERGE``; an upsert reads the current snapshot,
 replaces the rows whose key is in the batch and writes a new snapshot.
@@ -14,8 +14,10 @@ replaces the rows whose key is in the batch and writes a new snapshot.
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,13 @@ COMMITS = "_commits"
 # Rows per written file for stored score tables.
 BATCH_ROWS = 100_000
 
+# Seconds after which a marker without content counts as left by a lost writer.
+ABANDONED = 10
+
+
+class Superseded(RuntimeError):
+    """Another writer committed the version first."""
+
 
 class TableStore:
     """Committed, versioned tables under ``root`` (any Hadoop file system)."""
@@ -36,24 +45,53 @@ class TableStore:
         self._fs = self._Path(self.root).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _commits(self, name: str) -> list[tuple[int, str]]:
+    def _marked(self, marker) -> str | None:
+        """The snapshot that a marker names; waits for a writer that is about to write it."""
+        for _ in range(ABANDONED * 10):
+            with_content = self._fs.open(marker)
+            found = bytes(with_content.readAllBytes()).decode()
+            with_content.close()
+            if found:
+                return found
+            time.sleep(0.1)
+        return None
+
+    def versions(self, name: str) -> list[int]:
         folder = self._Path(f"{self.root}/{name}/{COMMITS}")
         if not self._fs.exists(folder):
             return []
-        out = []
-        for status in self._fs.listStatus(folder):
-            version, _, snapshot = status.getPath().getName().partition(".")
-            if version.isdigit() and snapshot:
-                out.append((int(version), snapshot))
-        return sorted(out)
+        names = [status.getPath().getName() for status in self._fs.listStatus(folder)]
+        return sorted(int(n) for n in names if n.isdigit())
+
+    def _latest(self, name: str) -> tuple[int, str] | None:
+        for version in reversed(self.versions(name)):
+            snapshot = self._marked(self._Path(f"{self.root}/{name}/{COMMITS}/{version:08d}"))
+            if snapshot:
+                return version, snapshot
+        return None
+
+    def _commit(self, name: str, version: int, snapshot: str) -> None:
+        marker = self._Path(f"{self.root}/{name}/{COMMITS}/{version:08d}")
+        if self._fs.exists(marker):
+            raise Superseded(f"{name} has a version {version} already")
+        try:
+            out = self._fs.create(marker, False)
+        except Py4JJavaError as error:
+            if self._fs.exists(marker):
+                raise Superseded(f"{name} has a version {version} already") from error
+            raise
+        out.write(snapshot.encode())
+        out.close()
+        if self._marked(marker) != snapshot:
+            raise Superseded(f"{name} has a version {version} already")
 
     def version(self, name: str) -> int | None:
-        commits = self._commits(name)
-        return commits[-1][0] if commits else None
+        latest = self._latest(name)
+        return latest[0] if latest else None
 
     def path(self, name: str) -> str | None:
-        commits = self._commits(name)
-        return f"{self.root}/{name}/{commits[-1][1]}" if commits else None
+        latest = self._latest(name)
+        return f"{self.root}/{name}/{latest[1]}" if latest else None
 
     def exists(self, name: str) -> bool:
         return self.version(name) is not None
@@ -64,18 +102,27 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of {name} in {self.root}")
         return self.spark.read.parquet(path)
 
-    def write(self, name: str, df: DataFrame,
-              max_rows_per_file: int | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name``; return it read back."""
-        version = (self.version(name) or 0) + 1
-        snapshot = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+    def write(self, name: str, df: DataFrame, max_rows_per_file: int | None = None,
+              over: list[int] | None = None) -> DataFrame:
+        """Write ``df`` as the next version of ``name``; return it read back.
+
+        ``over`` lists the versions there were when ``df`` was derived from the
+        table; if another one has come since, nothing changes and
+        :class:`Superseded` is raised.
+        """
+        snapshot = f"snapshot-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", max_rows_per_file)
         writer.parquet(f"{self.root}/{name}/{snapshot}")
-        marker = self._Path(f"{self.root}/{name}/{COMMITS}/{version:08d}.{snapshot}")
-        self._fs.create(marker, False).close()
-        return self.read(name)
+        while True:
+            known = self.versions(name) if over is None else over
+            try:
+                self._commit(name, max(known, default=0) + 1, snapshot)
+                return self.read(name)
+            except Superseded:
+                if over is not None:
+                    raise
 
     def paths_under(self, prefix: str) -> list[str]:
         """Current snapshot paths of every table in the folder ``prefix``."""
@@ -130,11 +177,13 @@ def upsert_into(store: TableStore, name: str, initial: DataFrame,
 
     ``initial`` is the stored state to start from when the store has no
     version yet.  The merged table becomes visible only after it is written
-    in full.
+    in full.  If another writer commits meanwhile, the merge is repeated on
+    what that one stored.
     """
-    stored = store.read(name) if store.exists(name) else initial
-    return store.write(name, upsert(stored, batch, keys), max_rows_per_file)
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
+    while True:
+        versions = store.versions(name)
+        stored = store.read(name) if store.exists(name) else initial
+        try:
+            return store.write(name, upsert(stored, batch, keys), max_rows_per_file, versions)
+        except Superseded:
+            continue

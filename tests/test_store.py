@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from nearbite.sources.store import TableStore, upsert, upsert_into
@@ -51,3 +53,14 @@ def test_batched_files_hold_at_most_the_limit(spark, tmp_path):
     sizes = sorted(pq.ParquetFile(p).metadata.num_rows
                    for p in __import__("glob").glob(folder + "/*.parquet"))
     assert sizes == [500, 1000, 1000]
+
+
+def test_simultaneous_upserts_keep_all_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    initial = spark.createDataFrame([(0, 0.0, "first")], SCHEMA)
+    batches = [spark.createDataFrame([(10 * w + k, float(k), "new") for k in range(1, 6)], SCHEMA)
+               for w in range(3)]
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda b: upsert_into(store, "t", initial, b, ["k"]), batches))
+    assert len(_rows(store.read("t"))) == 16
+    assert store.version("t") == 3
