@@ -184,5 +184,6 @@ def near_copies(docs: DataFrame, percent: int = 75, bands: int = BANDS,
     of_set = classes.join(named, classes["id"] == named["node"], "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
     return (sketches.join(of_set, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+                    .alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
