@@ -173,11 +173,11 @@ def train(features: np.ndarray, tags: np.ndarray, lengths: np.ndarray) -> Field:
 def _tagged(text: str, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Tags that follow from the patterns, for the words of one text."""
     tags = np.zeros(len(starts), np.int64)
+    byte_at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
     for a, b, _ in pattern_spans(text):
-        at, to = len(text[:a].encode()), len(text[:b].encode())
-        inside = np.flatnonzero((ends > at) & (starts < to))
+        inside = slice(np.searchsorted(ends, byte_at[a], side="right"), np.searchsorted(starts, byte_at[b]))
         tags[inside] = INSIDE
-        tags[inside[:1]] = BEGIN
+        tags[inside.start] = BEGIN
     return tags
 
 
@@ -201,7 +201,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE, around: int = AROUND) -> Field:
                 a, b = first[k], first[k + 1]
                 if a == b:
                     continue
-                tags = _tagged(text, data, starts[a:b] - bounds[k], ends[a:b] - bounds[k])
+                tags = _tagged(text, data[bounds[k]:bounds[k + 1]], starts[a:b] - bounds[k], ends[a:b] - bounds[k])
                 centres = np.flatnonzero(tags == BEGIN).tolist()
                 if not centres and len(text) % 16 == 0:
                     centres = [(b - a) // 2]
@@ -250,12 +250,13 @@ def find_secrets(docs: DataFrame, field: Field) -> DataFrame:
             by_row: dict[int, list[int]] = {}
             for k, hit in zip(row.tolist(), hits.tolist()):
                 by_row.setdefault(k, []).append(hit)
+            chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
             out = []
             for k, text in enumerate(batch.column("text").to_pylist()):
                 spans = pattern_spans(text or "")
                 words = np.array(by_row.get(k, []), int)
                 for part in np.split(words, np.flatnonzero(np.diff(words) > 1) + 1) if len(words) else []:
-                    a, b = (len(data[bounds[k]:x].tobytes().decode()) for x in (starts[part[0]], ends[part[-1]]))
+                    a, b = (int(chars[x] - chars[bounds[k]]) for x in (starts[part[0]], ends[part[-1]]))
                     if all(b <= s or e <= a for s, e, _ in spans):
                         spans = spans + [(a, b, 3)]
                 out.append([(KINDS[kind], s, e) for s, e, kind in sorted(spans, key=lambda x: (x[0], x[2]))])

@@ -75,7 +75,9 @@ def budgets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
 
     Columns: source_key, source_size, target, whole (full passes), cut (the
     first key that the last pass does not take in full), part (the share of
-    that key's words which it takes).
+    that key's words which it takes).  The rows come in one partition: written
+    to one small file, they can be sent to the documents rather than joined by
+    a shuffle.
     """
     spark = sizes.sparkSession
     held = {r["source_key"]: r["n"] for r in
@@ -95,7 +97,7 @@ def budgets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
             .where("before <= rest and rest < before + words")
             .select("source_key", F.col("draw").alias("cut"),
                     ((F.col("rest") - F.col("before")) / F.col("words")).alias("part")))
-    return table.join(ends, "source_key", "left").drop("rest")
+    return table.join(ends, "source_key", "left").drop("rest").repartition(1)
 
 
 def _last_pass(size: Column) -> Column:

@@ -189,6 +189,8 @@ def good_documents(docs: DataFrame, model: QualityModel, threshold: float = THRE
 
     @F.pandas_udf("double")
     def scores(text):
-        return type(text)(_sigmoid((describe(pa.array(text, pa.string())) @ model.weights).astype(np.float64)))
+        rows = pa.record_batch([pa.array(text, pa.string())], ["text"])
+        found = [describe(part.column("text")) @ model.weights for part in small_batches([rows], "text")]
+        return type(text)(_sigmoid(np.concatenate([np.zeros(0), *found])))
 
     return docs.where(scores("text") >= threshold)
