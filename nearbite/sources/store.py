@@ -124,14 +124,17 @@ class TableStore:
                 if over is not None:
                     raise
 
-    def paths_under(self, prefix: str) -> list[str]:
-        """Current snapshot paths of every table in the folder ``prefix``."""
+    def names_under(self, prefix: str) -> list[str]:
+        """Names of the folders in the folder ``prefix``, in order."""
         folder = self._Path(f"{self.root}/{prefix}")
         if not self._fs.exists(folder):
             return []
-        names = sorted(s.getPath().getName() for s in self._fs.listStatus(folder)
-                       if s.isDirectory())
-        paths = [self.path(f"{prefix}/{n}") for n in names]
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(folder)
+                      if s.isDirectory())
+
+    def paths_under(self, prefix: str) -> list[str]:
+        """Current snapshot paths of every table in the folder ``prefix``."""
+        paths = [self.path(f"{prefix}/{n}") for n in self.names_under(prefix)]
         return [p for p in paths if p is not None]
 
     def mark(self, flag: str) -> None:

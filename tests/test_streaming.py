@@ -50,6 +50,20 @@ def test_menu_ratings_stream_survives_restart(spark, tmp_path, slices):
     assert_frames_match(got.toPandas(), want.toPandas())
 
 
+def test_merged_batches_give_the_same_ratings(spark, tmp_path, slices):
+    """Six batches, merged after every second one, with a stop after three."""
+    store = TableStore(spark, str(tmp_path / "tables"))
+    ckpt = str(tmp_path / "checkpoint")
+    for upto in (3, 6):
+        feed = _feed(tmp_path, slices, upto)
+        got = S.restaurant_ratings_stream(S.review_stream(spark, feed, 1), store, ckpt, merge_every=2)
+    want = catalog.restaurant_ratings(spark, data_dir("sf0.001"))
+    assert_frames_match(got.toPandas(), want.toPandas())
+    assert store.names_under("restaurant_ratings/merged") == ["00000000", "00000001", "00000002"]
+    batch = store.read("restaurant_ratings/batches/00000000/0000000000")
+    assert batch.agg({"n": "sum"}).first()[0] <= pq.read_metadata(slices[0]).num_rows
+
+
 def test_daily_activity_counts_late_rows(spark, tmp_path, slices):
     store = TableStore(spark, str(tmp_path / "tables"))
     ckpt = str(tmp_path / "checkpoint")
