@@ -70,11 +70,13 @@ def co_rating_sums(near: DataFrame, ratings: DataFrame,
 
 
 def similarity_frame(near: DataFrame, ratings: DataFrame,
-                     varied: DataFrame | None = None) -> DataFrame:
+                     varied: DataFrame | None = None,
+                     co_rated_only: bool = False) -> DataFrame:
     """One row per (anchor, varied rater) of self-varied anchors.
 
     Columns: user_id (anchor), target_user_id, similarity, shared_items,
-    anchor_items, target_items.
+    anchor_items, target_items.  With ``co_rated_only``, raters who share no
+    item with the anchor, and so have a similarity of zero, are left out.
     """
     if varied is None:
         varied = varied_raters(near, ratings)
@@ -83,7 +85,7 @@ def similarity_frame(near: DataFrame, ratings: DataFrame,
                                        F.col("ss").alias("ss_a"))
     joined = (varied.join(anchor, "anchor_id")
               .join(co_rating_sums(near, ratings, varied),
-                    ["anchor_id", "user_id"], "left"))
+                    ["anchor_id", "user_id"], "inner" if co_rated_only else "left"))
     m_a = F.col("s_a") / F.col("n_a")
     m_v = F.col("s") / F.col("n")
     var_a = F.greatest(F.col("ss_a") - F.col("s_a") * m_a, F.lit(0.0))

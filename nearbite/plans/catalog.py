@@ -35,11 +35,16 @@ class Area:
     that derives several tables from them computes each once instead of once
     per output, and later stages read a columnar file (with pruning and
     pushed filters) instead of re-running the lineage.
+
+    ``chosen`` (a frame with user_id) limits whom the outputs are for, such as
+    the users with new reviews.  Their results are those of a full run: other
+    users still count as raters, and models learn from all ratings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: int = SEED,
-                 materialise: bool = False):
+                 materialise: bool = False, chosen: DataFrame | None = None):
         self.spark = spark
+        self.chosen = chosen
         self.seed = seed
         self.materialise = materialise
         self.src = Sources(spark, folder)
@@ -57,9 +62,13 @@ class Area:
 
     @property
     def anchors(self) -> DataFrame:
-        return self._get("anchors", lambda: R.active_users(self.src.users,
-                                                           self.src.reviews),
-                         shared=True)
+        def build():
+            active = R.active_users(self.src.users, self.src.reviews)
+            if self.chosen is None:
+                return active
+            return active.join(self.chosen.select("user_id"), "user_id", "left_semi")
+
+        return self._get("anchors", build, shared=True)
 
     @property
     def near_m(self) -> DataFrame:
@@ -98,11 +107,20 @@ class Area:
     def user_similarity(self) -> DataFrame:
         return self.similarity.select("user_id", "target_user_id", "similarity")
 
-    def cf_menu_scores(self, edges: DataFrame | None = None) -> DataFrame:
-        weighted = cf.weighted_neighbour_ratings(
+    @property
+    def co_rated_similarity(self) -> DataFrame:
+        """``user_similarity`` of those who share an item: all that scores can weigh."""
+        return self._get("co_rated_similarity", lambda: S.similarity_frame(
+            self.near_m, self.menu_ratings, self.varied, co_rated_only=True).select(
+                "user_id", "target_user_id", "similarity"))
+
+    def weighted_neighbour_ratings(self, edges: DataFrame | None = None) -> DataFrame:
+        return cf.weighted_neighbour_ratings(
             self.near_m, self.menu_ratings,
-            self.user_similarity if edges is None else edges)
-        return cf.cf_menu_scores(weighted)
+            self.co_rated_similarity if edges is None else edges)
+
+    def cf_menu_scores(self, edges: DataFrame | None = None) -> DataFrame:
+        return cf.cf_menu_scores(self.weighted_neighbour_ratings(edges))
 
     def cf_restaurant_scores(self, edges: DataFrame | None = None) -> DataFrame:
         return cf.restaurant_rollup(self.cf_menu_scores(edges))
@@ -311,8 +329,7 @@ def similarity_edge_changes(spark: SparkSession, folder: str) -> DataFrame:
 # --- collaborative filtering ---------------------------------------------
 
 def weighted_neighbour_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    a = Area(spark, folder)
-    return cf.weighted_neighbour_ratings(a.near_m, a.menu_ratings, a.user_similarity)
+    return Area(spark, folder).weighted_neighbour_ratings()
 
 
 def cf_menu_scores(spark: SparkSession, folder: str) -> DataFrame:
