@@ -91,6 +91,8 @@ def budgets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
         rows.append((key, held[key], aims[name], whole, words - whole * held[key]))
     table = spark.createDataFrame(
         rows, "source_key string, source_size bigint, target double, whole bigint, rest bigint")
+    # Spark knows the size of a written table, and sends this one along as long as it is small.
+    table = stored(table.coalesce(1), "targets")
     keys = sizes.groupBy("source_key", "draw").agg(F.sum("size").alias("words"))
     ends = (running_totals(keys, "source_key", ["draw"], "words")
             .join(table.select("source_key", "rest"), "source_key")
