@@ -29,6 +29,8 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
+# A name and its sign in front of a match, as other words than the match.
+_NAMED = re.compile(r"""[\w.-]{1,60}["']?(?::|\s[:=])\s["']?$""")
 
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 
@@ -63,6 +65,24 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def tagged_spans(text: str, found: list[tuple[int, int, int]], words: np.ndarray, tags: np.ndarray,
+                 starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int]]:
+    """(start, end, kind number) of the tagged words that the pattern matches ``found`` leave.
+
+    ``words`` are the numbers of the tagged words, with their tags and places
+    in characters.  A word that a match touches belongs to the match, and so
+    does a name that the match is assigned to.  A begin tag starts a new span.
+    """
+    taken = sorted((s - len(name[0]) if (name := _NAMED.search(text[max(s - 64, 0):s])) else s, e)
+                   for s, e, _ in found)
+    reach = np.maximum.accumulate([0] + [e for _, e in taken])
+    left = reach[np.searchsorted([s for s, _ in taken], ends)] <= starts
+    words, tags, starts, ends = words[left], tags[left], starts[left], ends[left]
+    opening = np.append(True, (np.diff(words) > 1) | (tags[1:] == BEGIN))[:len(words)]
+    closing = np.append(opening[1:], True)[:len(words)]
+    return [(a, b, 3) for a, b in zip(starts[opening].tolist(), ends[closing].tolist())]
+
+
 def word_features(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                   first: np.ndarray) -> np.ndarray:
     """Six rows of the feature table for every word."""
@@ -171,13 +191,17 @@ def train(features: np.ndarray, tags: np.ndarray, lengths: np.ndarray) -> Field:
 
 
 def _tagged(text: str, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Tags that follow from the patterns, for the words of one text."""
+    """Tags that follow from the patterns, for the words of one text.
+
+    Matches that share words are one secret, with one begin.
+    """
     tags = np.zeros(len(starts), np.int64)
     byte_at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
     for a, b, _ in pattern_spans(text):
         inside = slice(np.searchsorted(ends, byte_at[a], side="right"), np.searchsorted(starts, byte_at[b]))
+        opening = tags[inside.start] or BEGIN
         tags[inside] = INSIDE
-        tags[inside.start] = BEGIN
+        tags[inside.start] = opening
     return tags
 
 
@@ -228,8 +252,9 @@ def find_secrets(docs: DataFrame, field: Field) -> DataFrame:
     """One row per row of ``docs``: doc_id and spans, an array of (kind, start, end).
 
     Whole texts are searched; positions count characters, the end is exclusive.
-    All pattern matches are listed.  A run of tagged words is added, as kind
-    ``tagged``, where it meets no pattern match.  Null counts as empty.
+    All pattern matches are listed.  Tagged words that no pattern match touches
+    are added as kind ``tagged``, one span per secret, also right next to a
+    match.  Null counts as empty.
     """
     sent = docs.sparkSession.sparkContext.broadcast(field)
     schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>"
@@ -245,20 +270,17 @@ def find_secrets(docs: DataFrame, field: Field) -> DataFrame:
             scores = table[features[:, 0]]
             for column in features.T[1:]:
                 scores += table[column]
-            hits = np.flatnonzero(model.tags(scores, first))
-            row = np.searchsorted(first, hits, side="right") - 1
-            by_row: dict[int, list[int]] = {}
-            for k, hit in zip(row.tolist(), hits.tolist()):
-                by_row.setdefault(k, []).append(hit)
+            tags = model.tags(scores, first)
+            hits = np.flatnonzero(tags)
+            rows = np.searchsorted(hits, first)
             chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
             out = []
             for k, text in enumerate(batch.column("text").to_pylist()):
                 spans = pattern_spans(text or "")
-                words = np.array(by_row.get(k, []), int)
-                for part in np.split(words, np.flatnonzero(np.diff(words) > 1) + 1) if len(words) else []:
-                    a, b = (int(chars[x] - chars[bounds[k]]) for x in (starts[part[0]], ends[part[-1]]))
-                    if all(b <= s or e <= a for s, e, _ in spans):
-                        spans = spans + [(a, b, 3)]
+                words = hits[rows[k]:rows[k + 1]]
+                if len(words):
+                    places = (chars[x[words]] - chars[bounds[k]] for x in (starts, ends))
+                    spans = spans + tagged_spans(text, spans, words, tags[words], *places)
                 out.append([(KINDS[kind], s, e) for s, e, kind in sorted(spans, key=lambda x: (x[0], x[2]))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(
