@@ -21,8 +21,8 @@ from .texts import mix
 
 COSINE = 0.95
 
-# A pair at the threshold shares a cell with a probability of 0.98; closer ones nearly always.
-TABLES, PROJECTIONS, STEP = 40, 10, 1.25
+# A pair at the threshold shares no cell with a probability of 0.0002.
+TABLES, PROJECTIONS, STEP = 80, 16, 1.9
 
 # A cell is compared in blocks of about so many vectors.
 BLOCK = 1024

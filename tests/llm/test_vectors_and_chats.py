@@ -29,6 +29,15 @@ def test_links_equal_brute_force(spark, monkeypatch):
         assert got[k].component_id <= min(np.flatnonzero(near[k]))
 
 
+def test_pairs_at_the_threshold_share_a_cell():
+    draw = np.random.default_rng(6)
+    one, other = vectors.unit(draw.normal(0, 1, (20_000, 32))), draw.normal(0, 1, (20_000, 32))
+    other = vectors.unit(other - (one * other).sum(axis=1, keepdims=True) * one)
+    other = 0.95 * one + np.sqrt(1 - 0.95 ** 2) * other
+    places = [vectors.cells(v, vectors.TABLES, vectors.PROJECTIONS, vectors.STEP) for v in (one, other)]
+    assert np.mean(~(places[0] == places[1]).any(axis=1)) < 0.001
+
+
 @pytest.mark.parametrize("segment", [60, 100_000])
 def test_conversations_read_back(spark, segment):
     draw = random.Random(3)
