@@ -37,9 +37,25 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    gone = near_copies.near_copies(docs).where("not kept").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    """One document of each group of near copies.
+
+    Rows that repeat a doc_id are one document, of which one row stays.  A row
+    without doc_id is compared under a key made from its text, so equal texts
+    without doc_id are one document too; where it is a near copy of a document
+    with a doc_id, that one stays.
+    """
+    # Keys from texts are above the usual ids, and the smallest of a group stays.
+    key = F.coalesce(F.col("doc_id").cast("bigint"),
+                     F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
+    groups = near_copies.near_copies(docs.select(key.alias("doc_id"), "text"))
+    marks = stored(groups.groupBy(F.col("doc_id").alias("marked"))
+                   .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+                   .where("not kept or rows > 1"), "marked-documents")
+    single = docs.join(marks, key == F.col("marked"), "left_anti")
+    repeated = (docs.join(marks.where("kept"), key == F.col("marked"), "left_semi")
+                .groupBy(key.alias("key"))
+                .agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")))
+    return single.unionByName(repeated.select("row.*"))
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import corpus_pipeline
 from rows import ODD, documents, prose, words
 
 from nearbite.llm import near_copies as N
@@ -44,3 +45,16 @@ def test_rows_without_id_and_empty_table(spark):
     got = {(r.doc_id, r.component_id, r.kept) for r in N.near_copies(docs).collect()}
     assert got == {(None, None, True), (1, 1, True), (2, 1, False)}
     assert N.near_copies(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_repeated_and_unnamed_documents(spark):
+    one, other, third = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, one, "a"), (1, one, "a"), (None, one, "a"), (None, other, "b"), (None, other, "b"),
+            (None, other + " more", "b"), (2, third, None), (3, third, None), (4, "", "a"), (5, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert left.columns == docs.columns
+    got = [tuple(r) for r in left.collect()]
+    unnamed = [r for r in got if r[0] is None]
+    assert len(unnamed) == 1 and unnamed[0] in rows[3:6]
+    assert sorted(r[0] for r in got if r[0] is not None) == [1, 2, 4, 5]
