@@ -154,7 +154,7 @@ def fit(docs: DataFrame, usable: Column, per_language: int = PER_LANGUAGE) -> By
             .select("lang", F.xxhash64("text").alias("hash"),
                     F.substring("text", place.cast("int") + 1, F.lit(WINDOW)).alias("text"))
             .groupBy("lang", F.pmod("hash", F.lit(per_language)).alias("place"))
-            .agg(F.min("text").alias("text"))
+            .agg(F.min_by("text", "hash").alias("text"))
             .orderBy("lang", "place").toPandas())
     if not len(rows):
         raise ValueError("no labelled text to learn a language from")
