@@ -44,6 +44,28 @@ def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[
     return value[capacity], pattern
 
 
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by row operations.
+
+    The matrices are small, and this module runs beside a JVM, where numpy's
+    threaded linear algebra can hang; so there is none of it here.
+    """
+    size = len(matrix)
+    work = np.hstack([matrix, np.eye(size)])
+    for k in range(size):
+        pivot = k + int(np.abs(work[k:, k]).argmax())
+        work[[k, pivot]] = work[[pivot, k]]
+        work[k] /= work[k, k]
+        others = work[:, k].copy()
+        others[k] = 0
+        work -= others[:, None] * work[k]
+    return work[:, size:]
+
+
+def times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return (matrix * vector).sum(axis=1)
+
+
 def fractional_bins(sizes: np.ndarray, demand: np.ndarray,
                     capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (columns) and how many bins of each the linear program uses."""
@@ -52,12 +74,12 @@ def fractional_bins(sizes: np.ndarray, demand: np.ndarray,
     shifted = demand + np.random.default_rng(3).uniform(0.001, 0.01, len(sizes))
     for turn in range(PIVOTS * len(sizes)):
         if turn % REFRESH == 0:
-            inverse = np.linalg.inv(patterns)
-            bins = inverse @ shifted
+            inverse = inverted(patterns)
+            bins = times(inverse, shifted)
         value, column = best_pattern(sizes, inverse.sum(axis=0), capacity)
         if value <= 1 + GAP:
             break
-        change = inverse @ column
+        change = times(inverse, column)
         ratios = np.full(len(sizes), np.inf)
         up = change > 1e-9
         ratios[up] = np.maximum(bins[up], 0) / change[up]
@@ -66,9 +88,9 @@ def fractional_bins(sizes: np.ndarray, demand: np.ndarray,
         bins = bins - step * change
         bins[out], patterns[:, out] = step, column
         row = inverse[out] / change[out]
-        inverse -= np.outer(change, row)
+        inverse -= change[:, None] * row
         inverse[out] = row
-    return patterns, np.linalg.solve(patterns, demand)
+    return patterns, times(inverted(patterns), demand)
 
 
 def plan_bins(demand: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
@@ -83,10 +105,10 @@ def plan_bins(demand: dict[int, int], capacity: int) -> list[tuple[int, dict[int
     wanted = np.array([demand[s] for s in sizes.tolist()], float)
     patterns, bins = fractional_bins(sizes, wanted, capacity)
     whole = np.floor(np.maximum(bins, 0) + 1e-6)
-    while (patterns @ whole > wanted + 0.5).any():  # only by rounding errors
-        short = int((patterns @ whole - wanted).argmax())
+    while (times(patterns, whole) > wanted + 0.5).any():  # only by rounding errors
+        short = int((times(patterns, whole) - wanted).argmax())
         whole[int((patterns[short] * (whole > 0)).argmax())] -= 1
-    left = np.rint(wanted - patterns @ whole).astype(int)
+    left = np.rint(wanted - times(patterns, whole)).astype(int)
     out = [(int(n), {int(s): int(c) for s, c in zip(sizes, column) if c})
            for n, column in zip(whole, patterns.T) if n]
     open_bins: list[list] = []
