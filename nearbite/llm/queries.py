@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import credentials, language, mixture, near_copies, packing, quality, repeated_lines, vectors
+from . import credentials, equal_texts, language, mixture, near_copies, packing, quality, repeated_lines, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_copies.near_copies(_table(spark, folder, "documents"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the one that stays of all documents with an equal text."""
+    return equal_texts.equal_texts(_table(spark, folder, "documents"))
