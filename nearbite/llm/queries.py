@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import credentials, equal_texts, language, mixture, near_copies, packing, quality, repeated_lines, vectors
+from . import (credentials, equal_texts, language, mixture, near_copies, packing, quality, repeated_lines,
+               token_pairs, vectors)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +79,10 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the one that stays of all documents with an equal text."""
     return equal_texts.equal_texts(_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how its tokens under two tokenizers overlap, and a digest of the alignment."""
+    found = token_pairs.aligned(_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

@@ -17,10 +17,10 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # White space as the tokenizer's split pattern sees it.
-_WS = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+WHITE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
        "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-_WORDS = re.compile(f"[{_WS}]*[^{_WS}]+|[{_WS}]+")
-_BEFORE_SPACE = [c + " " for c in _WS]
+_WORDS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+WHITE_BEFORE_SPACE = [c + " " for c in WHITE]
 
 # The split pattern of byte-level BPE.
 _SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -91,11 +91,11 @@ class WordEncoder:
 
     def _words(self, text: str) -> list:
         """The text's words: a string stands for itself after one space, a tuple for its content."""
-        if text[-1:] not in _WS and not any(pair in text for pair in _BEFORE_SPACE):
+        if text[-1:] not in WHITE and not any(pair in text for pair in WHITE_BEFORE_SPACE):
             words = text.split(" ")
             words[0] = (words[0],)
             return words
-        return [w[1:] if w[0] == " " and w[1:2] not in _WS and " " not in w[1:] else (w,)
+        return [w[1:] if w[0] == " " and w[1:2] not in WHITE and " " not in w[1:] else (w,)
                 for w in _WORDS.findall(text)]
 
     def _learn(self) -> None:
