@@ -11,12 +11,14 @@ restaurant model.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import great_circle_m, law_of_cosines_km
 from ..functions.ranking import score_order, top_k
-from ..operators import cf, factorization as M, ratings as R, reshape, similarity as S
+from ..operators import cf, factorization as M, likers, ratings as R, reshape, similarity as S
 from ..session import run_folder
 from ..sources.tables import Sources
 
@@ -39,15 +41,19 @@ class Area:
     ``chosen`` (a frame with user_id) limits whom the outputs are for, such as
     the users with new reviews.  Their results are those of a full run: other
     users still count as raters, and models learn from all ratings.
+
+    ``reviews`` takes the place of the folder's reviews, such as those up to a
+    point in time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: int = SEED,
-                 materialise: bool = False, chosen: DataFrame | None = None):
+                 materialise: bool = False, chosen: DataFrame | None = None,
+                 reviews: DataFrame | None = None):
         self.spark = spark
         self.chosen = chosen
         self.seed = seed
         self.materialise = materialise
-        self.src = Sources(spark, folder)
+        self.src = Sources(spark, folder, {} if reviews is None else {"reviews": reviews})
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, name, build, shared: bool = False):
@@ -176,6 +182,16 @@ class Area:
                          "user_id", "restaurant_id")
 
 
+def start_of_latest(reviews: DataFrame, unit: str) -> F.Column:
+    """Midnight UTC on the first day of the ``unit`` (day, month) of the latest review."""
+    latest = reviews.agg(F.unix_micros(F.max("created_at"))).first()[0]
+    if latest is None:
+        return F.lit(None).cast("timestamp")
+    moment = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=latest)
+    start = moment.replace(hour=0, minute=0, second=0, microsecond=0, **({"day": 1} if unit == "month" else {}))
+    return F.timestamp_seconds(F.lit(int((start - dt.datetime(1970, 1, 1)).total_seconds())))
+
+
 # --- sources and filters -------------------------------------------------
 
 def active_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,8 +289,8 @@ def restaurant_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     return R.restaurant_rating_stats(Sources(spark, folder).reviews)
 
 
-def nearby_popular_restaurants(spark: SparkSession, folder: str) -> DataFrame:
-    a = Area(spark, folder)
+def popular_nearby(a: Area) -> DataFrame:
+    """Each user's ten nearby restaurants with the best like rate."""
     stats = (R.restaurant_rating_stats(a.src.reviews).where(F.col("rated") > 0)
              .select("restaurant_id", "like_rate", "rated"))
     scored = a.near_m.select("user_id", "restaurant_id").join(stats, "restaurant_id")
@@ -284,6 +300,14 @@ def nearby_popular_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("user_id", "rank", "restaurant_id", "like_rate", "rated")
 
 
+def nearby_popular_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    return popular_nearby(Area(spark, folder))
+
+
+def similar_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    return likers.similar_restaurants(Sources(spark, folder).reviews)
+
+
 # --- similarity ------------------------------------------------------------
 
 def varied_local_raters(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,6 +450,32 @@ def restaurant_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
                           a.restaurant_model, "user_id", "restaurant_id")
 
 
+def restaurant_cf_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out error of the CF restaurant scores, beside the restaurant model's on the same rows.
+
+    Similarities and scores come only from menu ratings whose user and
+    restaurant are not held out.
+    """
+    a = Area(spark, folder, materialise=True)
+    held = a.restaurant_split.where("held_out").select(*RESTAURANT_KEYS, "rating")
+    train = a.menu_ratings.join(held, RESTAURANT_KEYS, "left_anti")
+    edges = S.similarity_frame(a.near_m, train, co_rated_only=True).select(
+        "user_id", "target_user_id", "similarity")
+    scores = cf.restaurant_rollup(cf.cf_menu_scores(cf.weighted_neighbour_ratings(a.near_m, train, edges)))
+    if held.isEmpty():
+        # Without ratings there is no model either.
+        both = held.withColumns({"predict": F.lit(None).cast("double"), "model": F.lit(None).cast("double")})
+        mu = None
+    else:
+        both = M.predict(held.join(scores, RESTAURANT_KEYS, "left"), a.restaurant_model, "user_id",
+                         "restaurant_id", "model")
+        mu = a.restaurant_model.mu
+    error = lambda guess: F.sqrt(F.avg(F.when(F.col("predict").isNotNull(), (F.col("rating") - guess) ** 2)))
+    return both.agg(F.count(F.lit(1)).alias("n_test"), F.count("predict").alias("n_scored"),
+                    error(F.col("predict")).alias("rmse"), error(F.col("model")).alias("model_rmse"),
+                    error(F.lit(mu).cast("double")).alias("baseline_rmse"))
+
+
 def bias_only_restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
     a = Area(spark, folder)
     model = M.bias_model(spark, a.restaurant_ratings, "user_id", "restaurant_id")

@@ -2,12 +2,12 @@
 
 Each job reads the source tables, builds its batch as one plan and upserts it
 into a :class:`~nearbite.sources.store.TableStore`.  The stored table changes
-only when the merged snapshot is fully written, so a stopped job leaves the
-previous version and a rerun ends with the same table as one full run.
+only when the batch is fully written, so a stopped job leaves the table as it
+was and a rerun ends with the same table as one full run.
 
 ``nightly_refresh`` runs the four jobs in order (similarity first, since CF
-weighs raters by the stored similarities) and marks each finished job, so a
-restart skips what is done.
+weighs raters by the stored similarities).  A restart under the same run id
+skips the jobs whose tables that run has written.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ CF_TABLE = "user_predict_2"
 MENU_MODEL_TABLE = "user_predict"
 RESTAURANT_MODEL_TABLE = "user_predict_1"
 
+KEYS = {SIMILARITY_TABLE: SIM_KEYS, CF_TABLE: SCORE_KEYS, MENU_MODEL_TABLE: SCORE_KEYS,
+        RESTAURANT_MODEL_TABLE: SCORE_KEYS}
+
 
 def similarity_update(area: Area, store: TableStore) -> DataFrame:
     """Upsert today's similarities into the stored similarity table."""
@@ -41,7 +44,7 @@ def stored_similarity(area: Area, store: TableStore) -> DataFrame:
     """The similarity table as stored today (after today's upsert)."""
     if not store.exists(SIMILARITY_TABLE):
         similarity_update(area, store)
-    return store.read(SIMILARITY_TABLE)
+    return store.read(SIMILARITY_TABLE, SIM_KEYS)
 
 
 def cf_update(area: Area, store: TableStore) -> DataFrame:
@@ -77,17 +80,16 @@ NIGHTLY_JOBS = (
 )
 
 
-def nightly_refresh(area: Area, store: TableStore, run: str) -> DataFrame:
+def nightly_refresh(area: Area, store: TableStore) -> DataFrame:
     """Run the four jobs in order; report the rows of each stored table.
 
-    Jobs that ``run`` has finished are skipped, so a stopped run goes on when
-    started again; another run on the same store does all of them anew.
+    Jobs that the store's run has finished are skipped, so a stopped run goes
+    on when started again; another run on the same tables does all of them anew.
     """
     for table, job in NIGHTLY_JOBS:
-        if not store.marked(f"{run}/{table}"):
+        if not store.finished(table):
             job(area, store)
-            store.mark(f"{run}/{table}")
-    counts = [store.read(t).agg(F.count(F.lit(1)).alias("row_count"))
+    counts = [store.read(t, KEYS.get(t)).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count")
               for t, _ in NIGHTLY_JOBS]
     out = counts[0]
@@ -96,6 +98,50 @@ def nightly_refresh(area: Area, store: TableStore, run: str) -> DataFrame:
     return out
 
 
+def two_nights(first: Area, second: Area, store: TableStore) -> DataFrame:
+    """Refresh similarities and CF scores twice; return the scores stored after the second night.
+
+    The second night starts from the tables that the first one stored.
+    """
+    for night in (first, second):
+        similarity_update(night, store)
+        scores = cf_update(night, store)
+    return scores
+
+
+def erase_deleted_accounts(src: Sources, store: TableStore) -> DataFrame:
+    """Store reviews, similarities and scores without accounts that no longer exist.
+
+    Reviews of deleted accounts become anonymous; similarities and scores of or
+    with them are removed.  Where the store has a table already, that one is
+    cleaned.  The new tables are whole, so later runs start from them.
+    Returns the rows of each table and how many were removed or made anonymous.
+    """
+    known = src.users.select("user_id").distinct()
+    given = {name: store.read(name, KEYS.get(name)) if store.exists(name) else src.table(name)
+             for name in ("reviews", SIMILARITY_TABLE, MENU_MODEL_TABLE)}
+    reviews = given["reviews"]
+    accounts = known.select(F.col("user_id").alias("account"))
+    anonymous = (reviews.join(accounts, F.col("user_id") == F.col("account"), "left")
+                 .select([F.col("account").alias(c) if c == "user_id" else c for c in reviews.columns]))
+    others = known.withColumnRenamed("user_id", "target_user_id")
+    rest = {"reviews": anonymous,
+            SIMILARITY_TABLE: given[SIMILARITY_TABLE].join(known, "user_id", "left_semi")
+            .join(others, "target_user_id", "left_semi"),
+            MENU_MODEL_TABLE: given[MENU_MODEL_TABLE].join(known, "user_id", "left_semi")}
+    counts = []
+    for name, table in rest.items():
+        stored = store.write(name, table.select(given[name].columns))
+        # An erased review keeps its row and loses its user.
+        held = F.count("user_id") if name == "reviews" else F.count(F.lit(1))
+        before = given[name].agg(held.alias("before"))
+        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count"), held.alias("after"))
+                      .withColumn("before", F.lit(before.first()[0]))
+                      .select(F.lit(name).alias("table_name"), "row_count",
+                              (F.col("before") - F.col("after")).cast("bigint").alias("erased")))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
 def load_sources(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
     """Check all source schemas, then store one typed table per source.
 

@@ -18,11 +18,11 @@ from ..sources.store import TableStore
 from ..sources.tables import Sources, table_path
 from ..streaming import reviews as stream_jobs
 from . import jobs
-from .catalog import Area, top_similar_users
+from .catalog import Area, start_of_latest, top_similar_users
 
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, named_folder(spark, purpose))
+    return TableStore(spark, named_folder(spark, purpose), run_id(spark))
 
 
 # --- loading and validation -------------------------------------------------
@@ -57,8 +57,24 @@ def mf_restaurant_daily_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.nightly_refresh(Area(spark, folder, materialise=True), _store(spark, "nightly"),
-                                run_id(spark))
+    return jobs.nightly_refresh(Area(spark, folder, materialise=True), _store(spark, "nightly"))
+
+
+def two_night_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """CF scores after two nights: all users first, then those who wrote reviews on the latest day.
+
+    The first night knows only the reviews before that day (in UTC).
+    """
+    reviews = Sources(spark, folder).reviews
+    cutoff = start_of_latest(reviews, "day")
+    fresh = reviews.where(F.col("created_at") >= cutoff).select("user_id").where("user_id is not null").distinct()
+    first = Area(spark, folder, materialise=True, reviews=reviews.where(F.col("created_at") < cutoff))
+    second = Area(spark, folder, materialise=True, chosen=fresh)
+    return jobs.two_nights(first, second, _store(spark, "two-nights"))
+
+
+def erase_deleted_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.erase_deleted_accounts(Sources(spark, folder), _store(spark, "accounts"))
 
 
 def batched_score_export(spark: SparkSession, folder: str) -> DataFrame:

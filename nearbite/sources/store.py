@@ -1,15 +1,11 @@
-"""Versioned Parquet tables with atomic replacement, upserts and batched files.
-
-A table lives in ``<root>/<name>/``.  Each write goes to a new snapshot
-folder; once every file of it is written, the marker ``_commits/<version>`` is
-created, which holds the snapshot's name.  Readers take the highest committed
-version, so a failed or interrupted write never changes what readers see.  A
-version has one marker, so of two writers one commits it and the other starts
-again from the table that the first one left.  The same layout works on HDFS
-and on object stores whose Hadoop client creates files exclusively.
-
-Plain Parquet cannot ``MERGE``; an upsert reads the current snapshot,
-replaces the rows whose key is in the batch and writes a new snapshot.
+"""Stored tables: a folder of Parquet files per run, and keyed upserts.
+
+A table lives in ``<root>/<name>/`` and has one folder per run that wrote to
+it.  A run writes either the whole table or only the rows that it changes.
+Spark puts the file ``_SUCCESS`` into a folder once all of its files are
+written, and only such folders count, so a failed or stopped run changes
+nothing.  Readers start from the last whole table and take each key's newest
+row from the runs since.
 """
 
 from __future__ import annotations
@@ -17,176 +13,117 @@ from __future__ import annotations
 import time
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMITS = "_commits"
-
 # Rows per written file for stored score tables.
 BATCH_ROWS = 100_000
 
-# Seconds after which a marker without content counts as left by a lost writer.
-ABANDONED = 10
-
-
-class Superseded(RuntimeError):
-    """Another writer committed the version first."""
+WHOLE, CHANGES = "whole", "changes"
 
 
 class TableStore:
-    """Committed, versioned tables under ``root`` (any Hadoop file system)."""
+    """Tables under ``root`` (any Hadoop file system), written by the run ``run``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Runs may change a table at the same time.  A whole table must not be
+    written while another run changes it, as it would hide those changes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, run: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self.run = run or uuid.uuid4().hex[:12]
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _marked(self, marker) -> str | None:
-        """The snapshot that a marker names; waits for a writer that is about to write it."""
-        for _ in range(ABANDONED * 10):
-            with_content = self._fs.open(marker)
-            found = bytes(with_content.readAllBytes()).decode()
-            with_content.close()
-            if found:
-                return found
-            time.sleep(0.1)
-        return None
-
-    def versions(self, name: str) -> list[int]:
-        folder = self._Path(f"{self.root}/{name}/{COMMITS}")
+    def names_under(self, prefix: str) -> list[str]:
+        """Names of the folders in the folder ``prefix``, in order."""
+        folder = self._Path(f"{self.root}/{prefix}")
         if not self._fs.exists(folder):
             return []
-        names = [status.getPath().getName() for status in self._fs.listStatus(folder)]
-        return sorted(int(n) for n in names if n.isdigit())
-
-    def _latest(self, name: str) -> tuple[int, str] | None:
-        for version in reversed(self.versions(name)):
-            snapshot = self._marked(self._Path(f"{self.root}/{name}/{COMMITS}/{version:08d}"))
-            if snapshot:
-                return version, snapshot
-        return None
-
-    def _commit(self, name: str, version: int, snapshot: str) -> None:
-        marker = self._Path(f"{self.root}/{name}/{COMMITS}/{version:08d}")
-        if self._fs.exists(marker):
-            raise Superseded(f"{name} has a version {version} already")
-        try:
-            out = self._fs.create(marker, False)
-        except Py4JJavaError as error:
-            if self._fs.exists(marker):
-                raise Superseded(f"{name} has a version {version} already") from error
-            raise
-        out.write(snapshot.encode())
-        out.close()
-        if self._marked(marker) != snapshot:
-            raise Superseded(f"{name} has a version {version} already")
-
-    def version(self, name: str) -> int | None:
-        latest = self._latest(name)
-        return latest[0] if latest else None
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(folder)
+                      if s.isDirectory())
 
-    def path(self, name: str) -> str | None:
-        latest = self._latest(name)
-        return f"{self.root}/{name}/{latest[1]}" if latest else None
+    def runs(self, name: str) -> list[str]:
+        """The finished folders that make up the table, from the last whole one on."""
+        done = [f for f in self.names_under(name)
+                if self._fs.exists(self._Path(f"{self.root}/{name}/{f}/_SUCCESS"))]
+        whole = [k for k, folder in enumerate(done) if f"-{WHOLE}-" in folder]
+        return done[whole[-1]:] if whole else []
 
     def exists(self, name: str) -> bool:
-        return self.version(name) is not None
-
-    def read(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if path is None:
-            raise FileNotFoundError(f"no committed version of {name} in {self.root}")
-        return self.spark.read.parquet(path)
-
-    def write(self, name: str, df: DataFrame, max_rows_per_file: int | None = None,
-              over: list[int] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name``; return it read back.
-
-        ``over`` lists the versions there were when ``df`` was derived from the
-        table; if another one has come since, nothing changes and
-        :class:`Superseded` is raised.
-        """
-        snapshot = f"snapshot-{uuid.uuid4().hex}"
+        return bool(self.runs(name))
+
+    def finished(self, name: str) -> bool:
+        """Whether this store's run has written the table."""
+        return any(folder.endswith(f"-{self.run}") for folder in self.runs(name))
+
+    def _write(self, name: str, df: DataFrame, folder: str, max_rows_per_file: int | None) -> None:
         writer = df.write.mode("errorifexists")
         if max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", max_rows_per_file)
-        writer.parquet(f"{self.root}/{name}/{snapshot}")
-        while True:
-            known = self.versions(name) if over is None else over
-            try:
-                self._commit(name, max(known, default=0) + 1, snapshot)
-                return self.read(name)
-            except Superseded:
-                if over is not None:
-                    raise
+        writer.parquet(f"{self.root}/{name}/{folder}")
+
+    def write(self, name: str, df: DataFrame, max_rows_per_file: int | None = None) -> DataFrame:
+        """Write ``df`` as the whole table; return it read back."""
+        self._write(name, df, f"{time.time_ns():020d}-{WHOLE}-{self.run}", max_rows_per_file)
+        return self.read(name)
+
+    def start(self, name: str, given: DataFrame) -> None:
+        """Make ``given`` the table that all runs change, unless there is one."""
+        if not self.exists(name):
+            # Sorts before every run, also before one that starts at the same time.
+            self._write(name, given, f"{0:020d}-{WHOLE}-{uuid.uuid4().hex}", None)
+
+    def change(self, name: str, rows: DataFrame, max_rows_per_file: int | None = BATCH_ROWS) -> None:
+        """Write new and changed rows of the table."""
+        self._write(name, rows, f"{time.time_ns():020d}-{CHANGES}-{self.run}", max_rows_per_file)
+
+    def read(self, name: str, keys: list[str] | None = None) -> DataFrame:
+        """The table; ``keys`` are needed once there are changes."""
+        runs = [self.spark.read.parquet(f"{self.root}/{name}/{folder}") for folder in self.runs(name)]
+        if not runs:
+            raise FileNotFoundError(f"no finished run of {name} in {self.root}")
+        return upsert(runs[0], runs[1:], keys) if runs[1:] else runs[0]
 
-    def names_under(self, prefix: str) -> list[str]:
-        """Names of the folders in the folder ``prefix``, in order."""
-        folder = self._Path(f"{self.root}/{prefix}")
-        if not self._fs.exists(folder):
-            return []
-        return sorted(s.getPath().getName() for s in self._fs.listStatus(folder)
-                      if s.isDirectory())
+    def path(self, name: str) -> str | None:
+        """The folder of the last whole table."""
+        runs = self.runs(name)
+        return f"{self.root}/{name}/{runs[0]}" if runs else None
 
     def paths_under(self, prefix: str) -> list[str]:
-        """Current snapshot paths of every table in the folder ``prefix``."""
-        paths = [self.path(f"{prefix}/{n}") for n in self.names_under(prefix)]
-        return [p for p in paths if p is not None]
-
-    def mark(self, flag: str) -> None:
-        """Record that a step finished (used to resume multi-job runs)."""
-        path = self._Path(f"{self.root}/_done/{flag}")
-        if not self._fs.exists(path):
-            self._fs.create(path, False).close()
-
-    def marked(self, flag: str) -> bool:
-        return bool(self._fs.exists(self._Path(f"{self.root}/_done/{flag}")))
+        """The folders of the last whole tables of every table in the folder ``prefix``."""
+        paths = [self.path(f"{prefix}/{name}") for name in self.names_under(prefix)]
+        return [path for path in paths if path]
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: list[str],
+def upsert(stored: DataFrame, batches: DataFrame | list[DataFrame], keys: list[str],
            update: list[str] | None = None) -> DataFrame:
     """Insert new keys; for existing keys overwrite the ``update`` columns.
 
     ``update`` defaults to every non-key column.  Batch values win, NULLs
-    included; columns outside ``update`` keep their stored value; stored rows
-    whose key the batch lacks are kept.  The batch must hold each key once.
+    included, and of several batches the last one that has the key; columns
+    outside ``update`` keep their stored value; stored rows whose key no batch
+    has are kept.  A batch must hold each key once.
     """
     values = [c for c in stored.columns if c not in keys]
-    update = values if update is None else update
-    incoming = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in values],
-                            F.lit(True).alias("_in_batch"))
-    joined = stored.withColumn("_in_stored", F.lit(True)).join(incoming, keys, "full")
-    out = []
-    for c in stored.columns:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in update:
-            out.append(F.when(F.col("_in_batch"), F.col(f"_b_{c}"))
-                       .otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.when(F.col("_in_stored"), F.col(c))
-                       .otherwise(F.col(f"_b_{c}")).alias(c))
-    return joined.select(*out)
+    rows = stored.withColumn("_turn", F.lit(0))
+    for turn, batch in enumerate([batches] if isinstance(batches, DataFrame) else batches, 1):
+        rows = rows.unionByName(batch.select(stored.columns).withColumn("_turn", F.lit(turn)))
+    turn = F.col("_turn")
+    newest = [F.max_by(c, turn if update is None or c in update else -turn).alias(c) for c in values]
+    return rows.groupBy(*keys).agg(*newest).select(stored.columns)
 
 
 def upsert_into(store: TableStore, name: str, initial: DataFrame,
                 batch: DataFrame, keys: list[str],
                 max_rows_per_file: int | None = BATCH_ROWS) -> DataFrame:
-    """Upsert ``batch`` into the current version of ``name``.
+    """Upsert ``batch`` into the stored table ``name``; return the table.
 
-    ``initial`` is the stored state to start from when the store has no
-    version yet.  The merged table becomes visible only after it is written
-    in full.  If another writer commits meanwhile, the merge is repeated on
-    what that one stored.
+    ``initial`` is the state to start from when nothing is stored yet.  Only
+    the batch is written, and it counts once it is written in full.
     """
-    while True:
-        versions = store.versions(name)
-        stored = store.read(name) if store.exists(name) else initial
-        try:
-            return store.write(name, upsert(stored, batch, keys), max_rows_per_file, versions)
-        except Superseded:
-            continue
+    store.start(name, initial)
+    store.change(name, batch, max_rows_per_file)
+    return store.read(name, keys)

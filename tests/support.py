@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import duckdb
 import numpy as np
@@ -21,6 +22,17 @@ def data_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
+def copied(source: str, target: str, **replaced) -> str:
+    """A copy of a data folder with some tables replaced by the given frames."""
+    os.makedirs(target)
+    for name in TABLES:
+        if name in replaced:
+            replaced[name].coalesce(1).write.parquet(os.path.join(target, f"{name}.parquet"))
+        else:
+            shutil.copy(os.path.join(source, f"{name}.parquet"), target)
+    return target
+
+
 def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -1,4 +1,4 @@
-"""Upserts keep stale rows, let NULLs overwrite, and commit atomically."""
+"""Upserts keep stale rows, let NULLs overwrite, and count only when fully written."""
 
 from __future__ import annotations
 
@@ -29,7 +29,34 @@ def test_upsert_is_idempotent_and_versioned(spark, tmp_path):
     once = _rows(upsert_into(store, "t", initial, batch, ["k"]))
     twice = _rows(upsert_into(store, "t", initial, batch, ["k"]))
     assert once == twice == [(1, 0.5, "a"), (2, 0.2, "b"), (3, 0.3, "c")]
-    assert store.version("t") == 2
+    assert len(store.runs("t")) == 3  # the given table and two changes
+
+
+def test_later_batches_win(spark):
+    stored = spark.createDataFrame([(1, 0.1, "a"), (2, 0.2, "b")], SCHEMA)
+    first = spark.createDataFrame([(1, 0.5, "x"), (3, 0.3, "c")], SCHEMA)
+    second = spark.createDataFrame([(3, None, "y"), (1, 0.7, "z")], SCHEMA)
+    assert _rows(upsert(stored, [first, second], ["k"])) == [(1, 0.7, "z"), (2, 0.2, "b"), (3, None, "y")]
+
+
+def test_whole_table_hides_earlier_changes(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    row = lambda k, v: spark.createDataFrame([(k, v, "")], SCHEMA)
+    upsert_into(store, "t", row(1, 1.0), row(2, 2.0), ["k"])
+    store.write("t", row(1, 1.0))
+    assert _rows(store.read("t")) == [(1, 1.0, "")]
+    assert _rows(upsert_into(store, "t", row(5, 5.0), row(3, 3.0), ["k"])) == [(1, 1.0, ""), (3, 3.0, "")]
+
+
+def test_unfinished_runs_do_not_count(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), "monday")
+    store.start("t", spark.createDataFrame([(1, 1.0, "a")], SCHEMA))
+    assert not store.finished("t")
+    store.change("t", spark.createDataFrame([(2, 2.0, "b")], SCHEMA))
+    assert store.finished("t") and not TableStore(spark, store.root, "tuesday").finished("t")
+    changes = tmp_path / "store" / "t" / store.runs("t")[1]
+    (changes / "_SUCCESS").unlink()
+    assert _rows(store.read("t", ["k"])) == [(1, 1.0, "a")] and not store.finished("t")
 
 
 def test_failed_write_keeps_previous_version(spark, tmp_path):
@@ -40,7 +67,7 @@ def test_failed_write_keeps_previous_version(spark, tmp_path):
     with pytest.raises(Exception):
         store.write("t", bad)
     assert _rows(store.read("t")) == [(1, 1.0, "a")]
-    assert store.version("t") == 1
+    assert len(store.runs("t")) == 1
 
 
 def test_batched_files_hold_at_most_the_limit(spark, tmp_path):
@@ -62,5 +89,5 @@ def test_simultaneous_upserts_keep_all_rows(spark, tmp_path):
                for w in range(3)]
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(lambda b: upsert_into(store, "t", initial, b, ["k"]), batches))
-    assert len(_rows(store.read("t"))) == 16
-    assert store.version("t") == 3
+    assert len(_rows(store.read("t", ["k"]))) == 16
+    assert len(store.runs("t")) == 4
