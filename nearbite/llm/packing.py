@@ -85,13 +85,17 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE,
     empty text is one end id.  Repeated rows are packed as often as they
     occur, and a null doc_id is kept.  Other columns are ignored.
     """
-    cut = stored(pieces(docs, tokenizer or tokenizer_json(), length, end_id, with_ids)
-                 .withColumn("size", F.ceil(F.col("length") / CLASS_WIDTH).cast("int"))
-                 .withColumn("one", F.lit(1)), "pieces")
+    cut = (pieces(docs, tokenizer or tokenizer_json(), length, end_id, with_ids)
+           .withColumn("size", F.ceil(F.col("length") / CLASS_WIDTH).cast("int"))
+           .withColumn("one", F.lit(1)))
+    if with_ids:
+        # Pieces are placed without their ids, which are joined once at the end.
+        cut = cut.withColumn("piece", F.monotonically_increasing_id())
+    cut = stored(cut, "pieces")
     demand = {r["size"]: r["n"] for r in cut.groupBy("size").agg(F.count("*").alias("n")).collect()}
     places = slots(plan_bins(demand, length // CLASS_WIDTH))
     order = ["doc_id", "start", "length", "ids_crc32"]
-    ranked = running_totals(cut, "size", order, "one", "rank")
+    ranked = running_totals(cut.drop("ids"), "size", order, "one", "rank")
 
     @F.pandas_udf("bigint")
     def sequence(size, rank):
@@ -105,6 +109,8 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE,
 
     before = (Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (ranked.withColumn("sequence_id", sequence("size", "rank"))
-            .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-            .select(*_FIELDS, "sequence_id", "offset", *["ids"] * with_ids))
+    placed = (ranked.withColumn("sequence_id", sequence("size", "rank"))
+              .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))))
+    if with_ids:
+        placed = placed.join(cut.select("piece", "ids"), "piece")
+    return placed.select(*_FIELDS, "sequence_id", "offset", *["ids"] * with_ids)

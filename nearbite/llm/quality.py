@@ -187,10 +187,11 @@ def score(docs: DataFrame, model: QualityModel, keep: list[str], name: str = "sc
 def good_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``threshold``; all columns stay."""
 
-    @F.pandas_udf("double")
-    def scores(text):
-        rows = pa.record_batch([pa.array(text, pa.string())], ["text"])
-        found = [describe(part.column("text")) @ model.weights for part in small_batches([rows], "text")]
-        return type(text)(_sigmoid(np.concatenate([np.zeros(0), *found])))
+    weights = model.weights
+
+    def run(batches):
+        for batch in small_batches(batches, "text"):
+            found = _sigmoid((describe(batch.column("text")) @ weights).astype(np.float64))
+            yield batch.filter(pa.array(found >= threshold))
 
-    return docs.where(scores("text") >= threshold)
+    return docs.mapInArrow(run, docs.schema)
