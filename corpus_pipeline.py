@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearbite.llm import mixture, near_copies, packing, quality, repeated_lines
 from nearbite.llm.queries import fold
-from nearbite.llm.storage import stored
+from nearbite.llm.storage import stored, unused_name
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -48,11 +48,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     key = F.coalesce(F.col("doc_id").cast("bigint"),
                      F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
     groups = near_copies.near_copies(docs.select(key.alias("doc_id"), "text"))
-    marks = stored(groups.groupBy(F.col("doc_id").alias("marked"))
+    marked = unused_name(docs, "marked")
+    marks = stored(groups.groupBy(F.col("doc_id").alias(marked))
                    .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
                    .where("not kept or rows > 1"), "marked-documents")
-    single = docs.join(marks, key == F.col("marked"), "left_anti")
-    repeated = (docs.join(marks.where("kept"), key == F.col("marked"), "left_semi")
+    single = docs.join(marks, key == F.col(marked), "left_anti")
+    repeated = (docs.join(marks.where("kept"), key == F.col(marked), "left_semi")
                 .groupBy(key.alias("key"))
                 .agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")))
     return single.unionByName(repeated.select("row.*"))
