@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import SPACE, small_batches, span_hashes, text_bytes, word_spans
+from .texts import SPACE, mix, small_batches, span_hashes, text_bytes, word_spans
 
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "tagged")
@@ -37,6 +37,9 @@ OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 # Texts to learn from, about as many at most, and the words kept around a find.
 SAMPLE, AROUND = 20_000, 12
 
+# Windows of words to learn from.
+WINDOWS = 5000
+
 STEPS, RATE, DECAY = 200, 0.1, 1e-4
 
 _NEIGHBOURS = 1 << 10
@@ -205,22 +208,24 @@ def _tagged(text: str, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return tags
 
 
-def fit(docs: DataFrame, sample: int = SAMPLE, around: int = AROUND) -> Field:
-    """Learn from pattern matches in about ``sample`` texts, chosen by a hash of the text.
+def fit(docs: DataFrame, sample: int = SAMPLE, around: int = AROUND, windows: int = WINDOWS) -> Field:
+    """Learn from pattern matches in about ``sample`` texts, chosen by a hash of doc_id and text.
 
-    Whole texts are searched; what comes back is the words around each match,
-    and as many words from the middle of one text in sixteen.
+    Whole texts are searched.  A window is the words around a match, or as many
+    words from the middle of one text in sixteen.  At most ``windows`` of them
+    are learned from, chosen by a hash of their text and position, so many
+    matches in one text or in its copies do not crowd out the others.
     """
     share = min(1.0, sample / max(docs.count(), 1))
-    chosen = docs.select("text").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    chosen = docs.select("text", F.xxhash64("doc_id", "text").alias("hash")).where(
+        F.pmod("hash", F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def run(batches):
         for batch in small_batches(batches, "text"):
             data, bounds = text_bytes(batch.column("text"))
             starts, ends, first = word_spans(data, bounds)
             features = word_features(data, bounds, starts, ends, first)
-            rows = []
+            rows, hashes = [], batch.column("hash").to_numpy().view(np.uint64)
             for k, text in enumerate(batch.column("text").to_pylist()):
                 a, b = first[k], first[k + 1]
                 if a == b:
@@ -229,15 +234,16 @@ def fit(docs: DataFrame, sample: int = SAMPLE, around: int = AROUND) -> Field:
                 centres = np.flatnonzero(tags == BEGIN).tolist()
                 if not centres and len(text) % 16 == 0:
                     centres = [(b - a) // 2]
-                for c in centres:
+                drawn = mix(hashes[k] ^ mix(np.array(centres, np.uint64))).view(np.int64).tolist()
+                for c, place in zip(centres, drawn):
                     part = slice(max(c - around, 0), c + around)
-                    rows.append((features[a:b][part].ravel().tolist(), tags[part].tolist()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], pa.list_(pa.int64())) for k in (0, 1)],
-                names=["features", "tags"])
+                    rows.append((place, features[a:b][part].ravel().tolist(), tags[part].tolist()))
+            kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                                             names=["place", "features", "tags"])
 
-    rows = sorted(tuple(r) for r in chosen.mapInArrow(run, "features array<bigint>, tags array<bigint>").collect())
-    rows = rows[::max(1, len(rows) // 3000)]
+    found = chosen.mapInArrow(run, "place bigint, features array<bigint>, tags array<bigint>")
+    rows = [(r.features, r.tags) for r in found.orderBy("place").limit(windows).collect()]
     lengths = np.array([len(t) for _, t in rows], int)
     if not len(rows):
         return Field(np.zeros((_TOTAL, 3)) + [1, 0, 0], np.zeros((3, 3)))
@@ -254,7 +260,8 @@ def find_secrets(docs: DataFrame, field: Field) -> DataFrame:
     Whole texts are searched; positions count characters, the end is exclusive.
     All pattern matches are listed.  Tagged words that no pattern match touches
     are added as kind ``tagged``, one span per secret, also right next to a
-    match.  Null counts as empty.
+    match.  Null counts as empty.  Each row is searched by itself, so repeated
+    rows get equal results.
     """
     sent = docs.sparkSession.sparkContext.broadcast(field)
     schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>"

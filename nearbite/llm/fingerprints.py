@@ -35,7 +35,7 @@ def term_sets(column: pa.Array) -> list[np.ndarray]:
 
 
 def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> np.ndarray:
-    """The sorted hashes of all terms in the band, counted over all documents.
+    """The sorted hashes of all terms in the band, counted over all rows, repeated ones included.
 
     It holds at most (distinct terms of a mean document) / ``min_share``
     terms, however many documents there are, so it can go to every executor.

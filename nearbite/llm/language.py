@@ -147,7 +147,9 @@ def fit(docs: DataFrame, usable: Column, per_language: int = PER_LANGUAGE) -> By
 
     One window at a hashed place is taken from each of at most
     ``per_language`` texts per language, chosen by a hash of the text, so the
-    sample is the same on every run.  Null and empty texts teach nothing.
+    sample is the same on every run.  Null and empty texts teach nothing, and
+    equal texts count once.  Without any labelled text, the network knows no
+    language and calls every text ``und``.
     """
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - F.lit(WINDOW), F.lit(1)))
     rows = (docs.where(usable).where("lang is not null and length(text) > 0")
@@ -157,7 +159,7 @@ def fit(docs: DataFrame, usable: Column, per_language: int = PER_LANGUAGE) -> By
             .agg(F.min_by("text", "hash").alias("text"))
             .orderBy("lang", "place").toPandas())
     if not len(rows):
-        raise ValueError("no labelled text to learn a language from")
+        return train(np.zeros((0, WINDOW), np.uint8), np.zeros(0, np.int64), [UNKNOWN])
     languages = sorted(set(rows["lang"]))
     data, bounds = text_bytes(pa.array(rows["text"], pa.string()))
     labels = rows["lang"].map({name: k for k, name in enumerate(languages)}).to_numpy()
@@ -168,7 +170,8 @@ def fit(docs: DataFrame, usable: Column, per_language: int = PER_LANGUAGE) -> By
 def predict(docs: DataFrame, net: ByteNetwork, keep: list[str]) -> DataFrame:
     """The columns ``keep`` with lang_pred and score, the mean probability over all windows.
 
-    A text that is null or has no letter is ``und`` with a score of 0.
+    A text that is null or has no letter is ``und`` with a score of 0.  Each row
+    is judged by itself, so repeated rows get equal results.
     """
     sent = docs.sparkSession.sparkContext.broadcast(net)
     kept = docs.select(*keep, "text")
@@ -194,7 +197,7 @@ def predict(docs: DataFrame, net: ByteNetwork, keep: list[str]) -> DataFrame:
                 batch.column("text"), r"\p{L}"), False))
             best = total.argmax(axis=1)
             names = [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, lettered)]
-            score = np.where(lettered, np.minimum(total.max(axis=1), 1), 0.0)
+            score = np.where(np.array(names) != UNKNOWN, np.minimum(total.max(axis=1), 1), 0.0)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(score)],
                 names=[*keep, "lang_pred", "score"])

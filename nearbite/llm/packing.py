@@ -30,6 +30,9 @@ END_ID = 1
 # Lengths are rounded up to this many tokens when sequences are planned.
 CLASS_WIDTH = 16
 
+# Texts that a task holds at a time.
+TEXTS_AT_ONCE = 500
+
 _FIELDS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
 
@@ -91,7 +94,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE,
     if with_ids:
         # Pieces are placed without their ids, which are joined once at the end.
         cut = cut.withColumn("piece", F.monotonically_increasing_id())
-    cut = stored(cut, "pieces")
+    cut = stored(cut, "pieces", TEXTS_AT_ONCE)
     demand = {r["size"]: r["n"] for r in cut.groupBy("size").agg(F.count("*").alias("n")).collect()}
     places = slots(plan_bins(demand, length // CLASS_WIDTH))
     order = ["doc_id", "start", "length", "ids_crc32"]

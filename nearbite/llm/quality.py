@@ -152,13 +152,16 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, size: int = SAMPLE)
 
     Trusted good texts are those labelled 1; the unlabelled texts are drawn
     from all documents whatever their label.  Both samples hold about ``size``
-    whole texts and are the same on every run.
+    whole texts and are the same on every run.  Repeated rows count as often as
+    they occur.  Where no text is labelled as good, nothing can be told apart,
+    and all texts are taken for good.
     """
     good = _sample(labels.where("quality = 1").where(usable).select("doc_id").distinct(), "doc_id", 1, size)
     # About ``size`` ids, so the list can go to every executor.
     trusted = _collected(docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi"))
     if not len(trusted):
-        raise ValueError("no text is labelled as good")
+        # Only the last feature, which all texts have, gets a weight.
+        return QualityModel(np.eye(N_FEATURES, dtype=np.float32)[-1] * 5, 1.0)
     rest = _collected(_sample(docs.where(usable).select("doc_id", "text"), "doc_id", 2, size))
     seen = trusted.any(axis=0) | rest.any(axis=0)
     trusted, rest = trusted[:, seen], rest[:, seen]

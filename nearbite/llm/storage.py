@@ -7,15 +7,26 @@ from pyspark.sql import DataFrame
 from ..session import run_folder
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+_ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(df: DataFrame, purpose: str, arrow_rows: int | None = None) -> DataFrame:
     """``df`` written to a fresh folder under ``spark.checkpoint.dir`` and read back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs its own tasks and nothing before this point.
+    executor costs its own tasks and nothing before this point.  With
+    ``arrow_rows``, Python gets so many rows at a time while ``df`` is written,
+    which bounds the memory that long texts take.
     """
-    path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, usual = run_folder(spark, purpose), spark.conf.get(_ARROW_ROWS)
+    if arrow_rows:
+        spark.conf.set(_ARROW_ROWS, arrow_rows)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_ARROW_ROWS, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -77,6 +77,7 @@ def near_vectors(rows: DataFrame, cosine: float = COSINE, tables: int = TABLES,
     marks the vector with that id.  A vector that is null, zero or holds a
     null or non-finite part links with nothing, and so does one without
     vec_id, whose component is null.  Vectors of different length never link.
+    Rows that repeat a vec_id count one by one.
     Other columns are ignored.
     """
     rows = rows.select(F.col("vec_id").cast("bigint"), "embedding")

@@ -25,8 +25,11 @@ def test_links_equal_brute_force(spark, monkeypatch):
     near = unit @ unit.T >= 0.95
     assert [got[k].n_links for k in range(len(data))] == (near.sum(axis=1) - 1).tolist()
     assert all(got[len(data) + k].n_links == 0 and got[len(data) + k].kept for k in range(len(odd)))
-    for k in range(len(data)):
-        assert got[k].component_id <= min(np.flatnonzero(near[k]))
+    root = np.arange(len(data))
+    for _ in data:
+        root = np.array([root[np.flatnonzero(row)].min() for row in near])
+    assert [got[k].component_id for k in range(len(data))] == root.tolist()
+    assert [got[k].kept for k in range(len(data))] == (root == np.arange(len(data))).tolist()
 
 
 def test_pairs_at_the_threshold_share_a_cell():
