@@ -7,7 +7,7 @@ matrix-factorisation scores, computed for every user in one plan.
 Layout:
 
 * ``sources``   typed readers for the input tables and writers for the
-  stored score tables (versioned snapshots, upserts, batched files).
+  stored score tables (a folder per run, upserts, batched files).
 * ``functions`` column expressions: great-circle distances, top-k helpers.
 * ``operators`` DataFrame-to-DataFrame building blocks (radius join,
   ratings, similarity, CF, factorisation, validation, compaction, sketches).

@@ -12,7 +12,7 @@ skips the jobs whose tables that run has written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import compact, validation as V
@@ -175,6 +175,18 @@ def validate_reviews(src: Sources, store: TableStore) -> DataFrame:
     return V.reason_rows(quarantine)
 
 
+def remove_double_submits(reviews: DataFrame, store: TableStore) -> DataFrame:
+    """Store the reviews without repeated ones; return (_id, kept_id) of those removed.
+
+    Reviews are copies if they are equal in every column except ``_id``, NULLs
+    included.  The one with the smallest ``_id`` stays.
+    """
+    copies = Window.partitionBy([c for c in reviews.columns if c != "_id"])
+    marked = store.write("reviews_marked", reviews.withColumn("kept_id", F.min("_id").over(copies)))
+    store.write("reviews", marked.where("_id = kept_id").select(reviews.columns))
+    return marked.where("_id > kept_id").select("_id", "kept_id")
+
+
 def export_scores(scores: DataFrame, store: TableStore,
                   name: str = "cf_scores_export") -> DataFrame:
     """Write scores in files of at most 100,000 rows; return them read back."""

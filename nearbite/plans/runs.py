@@ -35,6 +35,10 @@ def review_validation(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.validate_reviews(Sources(spark, folder), _store(spark, "validation"))
 
 
+def remove_double_submits(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.remove_double_submits(Sources(spark, folder).reviews, _store(spark, "single-reviews"))
+
+
 # --- daily jobs -------------------------------------------------------------
 
 def similarity_daily_update(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from nearbite.operators import validation as V
 from nearbite.plans import jobs
 from nearbite.sources.store import TableStore
 from nearbite.sources.tables import SchemaMismatch, Sources
+from support import data_dir
 from tables import write_folder
 
 
@@ -53,6 +54,14 @@ def test_clean_and_quarantine_tables(spark, folder, tmp_path):
     assert reasons.count() == 10
 
 
+def test_a_second_removal_of_double_submits_finds_none(spark, tmp_path):
+    store, reviews = TableStore(spark, str(tmp_path / "store")), Sources(spark, data_dir("sf0.001")).reviews
+    removed = jobs.remove_double_submits(reviews, store).count()
+    kept = store.read("reviews")
+    assert removed and kept.count() + removed == reviews.count() and kept.schema == reviews.schema
+    assert jobs.remove_double_submits(kept, TableStore(spark, str(tmp_path / "again"))).count() == 0
+
+
 def test_source_load_counts(spark, folder, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     got = {r.table_name: r.row_count
