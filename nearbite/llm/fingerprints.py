@@ -84,6 +84,13 @@ def fingerprint(terms: np.ndarray, kept: np.ndarray, series: int = SERIES) -> st
     return (joined >> np.uint64(32)).astype(">u4").tobytes().hex()
 
 
+def text_fingerprints(column: pa.Array, kept: np.ndarray, series: int = SERIES) -> list[str]:
+    """The fingerprint of every text of a string column, a few megabytes at a time."""
+    return [fingerprint(terms, kept, series)
+            for batch in small_batches([pa.record_batch([column], ["t"])], "t")
+            for terms in term_sets(batch.column("t"))]
+
+
 def fingerprinted(docs: DataFrame, kept: np.ndarray, text: str = "text",
                   name: str = "fingerprint", series: int = SERIES) -> DataFrame:
     """``docs`` with the fingerprint of one text column, computed where the rows are."""
@@ -91,10 +98,8 @@ def fingerprinted(docs: DataFrame, kept: np.ndarray, text: str = "text",
 
     @F.pandas_udf("string")
     def prints(column):
-        out = []
-        for batch in small_batches([pa.record_batch([pa.array(column, pa.string())], ["t"])], "t"):
-            out += [fingerprint(t, sent.value, series) for t in term_sets(batch.column("t"))]
-        return type(column)(out, index=column.index, dtype=object)
+        found = text_fingerprints(pa.array(column, pa.string()), sent.value, series)
+        return type(column)(found, index=column.index, dtype=object)
 
     return docs.withColumn(name, prints(text))
 
