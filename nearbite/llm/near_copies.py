@@ -9,9 +9,10 @@ set's size.  Two sets agree in a coordinate with a probability equal to their
 Jaccard similarity, and short documents need no more than long ones.
 
 Equal sets are merged first.  Coordinates are hashed in bands, and documents
-that share a band are candidates.  Candidates form families; within a family
-every pair is compared on its full sets, in blocks of a bounded number of
-documents, and only the links that hold a group together leave a task.
+that share a band are candidates.  Candidates form families, which are confirmed on
+full sets, in blocks of a bounded number of documents and shingles.  A pair is
+compared unless links already hold it together, so a large group of copies of
+one text costs little more than one comparison per copy.
 """
 
 from __future__ import annotations
@@ -23,15 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import components, first_reachable
+from .components import components
 from .storage import stored
 from .texts import mix, shingle_sets, small_batches
 
 # A pair at the threshold of 0.75 misses all bands with a probability of 0.0002.
 BANDS, ROWS = 32, 5
 
-# Documents of a family compared at a time.
-BLOCK = 512
+# Documents and shingles of a family that one side of a comparison holds, about.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 21
 
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -90,71 +91,118 @@ def sketched(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def links_in_block(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
+def links_in_block(sets: list[np.ndarray], sides: np.ndarray, percent: int,
+                   root: np.ndarray) -> np.ndarray:
     """For each set, the first one it hangs together with by links of full sets.
 
     Sets link if 100 * intersection >= percent * union.  Where ``sides`` has
-    two values, only sets of different sides are compared.
+    two values, only sets of different sides are compared.  ``root`` says the
+    same from what is known before.  Sets that already hang together are not
+    compared, which changes no result.
     """
     sizes = np.array([len(s) for s in sets])
-    starts = np.cumsum(sizes) - sizes
     known, items = np.unique(np.concatenate(sets), return_inverse=True)
+    items = np.split(items, np.cumsum(sizes)[:-1])
     marked = np.zeros(len(known), np.int64)
-    one, other = [], []
+    root = root.copy()
+    both = sides[0] != sides[-1]
     for k in range(len(sets) - 1):
-        if sides[k] != sides[-1] or sides[0] == sides[-1]:
-            own = items[starts[k]:starts[k] + sizes[k]]
-            marked[own] = 1
-            first = k + 1 if sides[0] == sides[-1] else int(np.searchsorted(sides, sides[-1]))
-            shared = np.add.reduceat(marked[items[starts[first]:]], starts[first:] - starts[first])
-            marked[own] = 0
-            found = np.flatnonzero(100 * shared >= percent * (sizes[k] + sizes[first:] - shared)) + first
-            one.append(np.full(len(found), k))
-            other.append(found)
-    return first_reachable(len(sets), np.concatenate(one), np.concatenate(other))
+        open_ = root != root[k]
+        open_[:k + 1] = False
+        if both:
+            open_ &= sides != sides[k]
+        # The smaller set must hold enough for the larger one.
+        open_ &= 100 * np.minimum(sizes, sizes[k]) >= percent * np.maximum(sizes, sizes[k])
+        others = np.flatnonzero(open_)
+        if not len(others):
+            continue
+        marked[items[k]] = 1
+        shared = np.array([marked[items[j]].sum() for j in others])
+        marked[items[k]] = 0
+        linked = others[100 * shared >= percent * (sizes[k] + sizes[others] - shared)]
+        if len(linked):
+            merged = np.append(root[linked], root[k])
+            root[np.isin(root, merged)] = merged.min()
+    return root
 
 
-def confirmed(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the documents of each family (columns id and family).
+def _compared(docs: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) found within each block of ``dealt``.
 
-    A family of several blocks is compared block by block, so no task gets
-    more than two blocks of it.
+    Its columns are block (a struct), side, id, and the group that an id is
+    already known to belong to.
     """
-    parts = stored(families.groupBy("family").agg(
-        F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("parts")), "family-sizes")
-    dealt = (families.join(parts, "family")
-             .withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("id", "family", "own", F.least("own", "other").alias("low"),
-                     F.greatest("own", "other").alias("high")))
     texts = (docs.select("doc_id", "text").join(dealt, F.col("doc_id") == F.col("id"))
-             .select("family", "low", "high", "own", "id", "text")
-             .repartition("family", "low", "high")
-             .sortWithinPartitions("family", "low", "high", "own", "id"))
+             .select("block", "side", "id", "known", "text").repartition("block")
+             .sortWithinPartitions("block", "side", "id"))
 
     def run(batches):
         def flush():
-            ids = np.array([h[1] for h in held], np.int64)
-            root = links_in_block([h[2] for h in held], np.array([h[0] for h in held]), percent)
-            linked = root != np.arange(len(ids))
+            side, ids, known, sets = zip(*held)
+            ids = np.array(ids, np.int64)
+            _, first, place = np.unique(known, return_index=True, return_inverse=True)
+            root = links_in_block(list(sets), np.array(side), percent, first[place])
+            linked = root != first[place]
             return pa.RecordBatch.from_arrays(
                 [pa.array(ids[linked]), pa.array(ids[root[linked]])], names=["a", "b"])
         key, held = None, []
         for batch in small_batches(batches, "text"):
-            columns = [batch.column(c).to_pylist() for c in ("family", "low", "high", "own", "id")]
-            for *block, own, i, items in zip(*columns, shingle_sets(batch.column("text"))):
+            columns = [batch.column(c).to_pylist() for c in ("block", "side", "id", "known")]
+            for block, *row, items in zip(*columns, shingle_sets(batch.column("text"))):
                 if block != key:
                     if len(held) > 1:
                         yield flush()
                     key, held = block, []
                 if len(items):
-                    held.append((own, i, items))
+                    held.append((*row, items))
         if len(held) > 1:
             yield flush()
 
     return texts.mapInArrow(run, "a bigint, b bigint")
 
 
+def _blocks(members: DataFrame, name: str) -> DataFrame:
+    """(family, ``name``): the blocks that a family's documents (id, n_shingles) need."""
+    return members.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / F.lit(BLOCK)), F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)))
+        .cast("int").alias(name))
+
+
+def confirmed(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that hold the documents of each family together.
+
+    ``families`` has the columns id, n_shingles and family, the smallest id of
+    the family.  A family of several blocks is first compared block by block,
+    each with the family's first document.  Documents that this leaves apart
+    from the first one are then compared with all blocks.
+    """
+    part = lambda count: F.pmod(F.xxhash64("id"), count).cast("int")
+    block = lambda one, other: F.struct(F.col("family"), one.alias("one"), other.alias("other"))
+    sizes = stored(_blocks(families, "parts"), "family-sizes")
+    members = stored(families.join(sizes, "family"), "families")
+    own = F.array(part(F.col("parts")))
+    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+    within = members.withColumn("at", F.explode(F.when(F.col("id") == F.col("family"), everywhere).otherwise(own)))
+    links = stored(_compared(docs, within.select(
+        block(F.col("at"), F.lit(-1)).alias("block"), F.lit(0).alias("side"), "id",
+        F.col("id").alias("known")), percent), "block-links")
+    large = members.where("parts > 1")
+    if large.isEmpty():
+        return links
+    named = components(links)
+    large = stored(large.join(named, F.col("id") == F.col("node"), "left")
+                   .select("id", "family", "n_shingles", "parts", F.coalesce("component", "id").alias("known")), "large")
+    # The first document is in every block, so its component is named after it.
+    apart = large.where("known <> family")
+    counts = stored(_blocks(apart, "others"), "apart-sizes")
+    left = (apart.join(counts, "family").withColumn("one", part(F.col("others")))
+            .withColumn("other", F.explode(everywhere)).withColumn("side", F.lit(0)))
+    right = (large.join(counts, "family").withColumn("other", part(F.col("parts")))
+             .withColumn("one", F.explode(F.sequence(F.lit(0), F.col("others") - 1))).withColumn("side", F.lit(1)))
+    sides = [d.select(block(F.col("one"), F.col("other")).alias("block"), "side", "id", "known") for d in (left, right)]
+    return links.unionByName(_compared(docs, sides[0].unionByName(sides[1]), percent))
+
+
 def near_copies(docs: DataFrame, percent: int = 75, bands: int = BANDS,
                 rows: int = ROWS) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
@@ -168,12 +216,14 @@ def near_copies(docs: DataFrame, percent: int = 75, bands: int = BANDS,
     sketches = stored(sketched(docs, bands, rows), "sketches")
     classes = stored(
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-        .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "sets")
+        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
+             F.first("bands").alias("bands")), "sets")
     every = stored(classes.select("id", F.explode("bands").alias("bucket")), "buckets")
     shared = (every.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").select("bucket", "first"))
     candidates = every.join(shared, "bucket").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    families = components(candidates).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    families = (components(candidates).join(classes.select("id", "n_shingles"), F.col("node") == F.col("id"))
+                .select("id", "n_shingles", F.col("component").alias("family")))
     links = confirmed(docs, families, percent)
     # Rows that repeat a doc_id with another text tie their sets together.
     repeated = (sketches.where("n_shingles > 0").select("doc_id", "set_key")

@@ -35,6 +35,12 @@ def test_groups_equal_brute_force(spark, monkeypatch):
             for _ in range(draw.randrange(5)):
                 copy[draw.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
+    # Copies of copies: neighbours are alike, the first and the last are not.
+    for k in range(2):
+        chain = prose(10 + k, 120).split()
+        for step in range(30):
+            chain[(4 * step) % 120] = f"new{step}"
+            texts.append(" ".join(chain))
     got = sorted(tuple(r) for r in N.near_copies(documents(spark, texts)).collect())
     assert got == _groups(texts)
 
