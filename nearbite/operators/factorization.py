@@ -38,11 +38,16 @@ ID_BUCKETS = 256
 MODEL_SCHEMA = "kind string, id bigint, bias double, factors array<float>"
 
 
-def holdout_flag(seed: int, keys: list[str]) -> Column:
-    """True for about 25% of rows: first 8 hex digits of an md5, modulo 4."""
+def fold(seed: int, keys: list[str]) -> Column:
+    """One of four folds of about equal size: first 8 hex digits of an md5, modulo 4."""
     text = F.concat_ws(":", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys])
     bucket = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
-    return F.pmod(bucket, F.lit(4)) == 0
+    return F.pmod(bucket, F.lit(4)).cast("int")
+
+
+def holdout_flag(seed: int, keys: list[str]) -> Column:
+    """True for about 25% of rows: those of the first fold."""
+    return fold(seed, keys) == 0
 
 
 def holdout_split(ratings: DataFrame, keys: list[str], seed: int = 42) -> DataFrame:
@@ -201,3 +206,33 @@ def holdout_rmse(held_out: DataFrame, model: FactorModel, user: str,
     return scored.agg(F.count(F.lit(1)).alias("n_test"),
                       F.sqrt(F.avg(err * err)).alias("rmse"),
                       F.sqrt(F.avg(base * base)).alias("baseline_rmse"))
+
+
+def cross_validated(ratings: DataFrame, user: str, item: str, keys: list[str],
+                    choices: tuple[int, ...], seed: int = 42) -> DataFrame:
+    """One row per number of factors: factors, n_test, rmse, baseline_rmse, chosen.
+
+    Every rating is predicted by a model trained on the other three folds, and
+    the baseline by their mean.  The lowest error is chosen, of equal ones the
+    one with fewer factors.  Without ratings the errors are null and the
+    fewest factors are chosen.  One row of sums per model reaches the driver.
+    """
+    spark = ratings.sparkSession
+    folds = _written(spark, ratings.where(F.col("rating").isNotNull())
+                     .select(*keys, "rating", fold(seed, keys).alias("fold")), "folds")
+    sums = {factors: [0, 0.0, 0.0] for factors in sorted(choices)}
+    for held in range(4):
+        test, train = folds.where(F.col("fold") == held), folds.where(F.col("fold") != held)
+        learns = not train.isEmpty()
+        for factors, total in sums.items():
+            model = (fit_factor_model(spark, train, user, item, rank=factors, seed=seed)
+                     if factors and learns else bias_model(spark, train, user, item))
+            square = lambda guess: F.coalesce(F.sum((F.col("rating") - guess) ** 2), F.lit(0.0))
+            found = predict(test, model, user, item).agg(
+                F.count(F.lit(1)), square(F.col("predict")), square(F.lit(model.mu))).first()
+            sums[factors] = [a + b for a, b in zip(total, found)]
+    error = lambda total, n: (total / n) ** 0.5 if n else None
+    rows = [(factors, n, error(model, n), error(mean, n)) for factors, (n, model, mean) in sums.items()]
+    best = min(rows, key=lambda row: (row[2] or 0.0, row[0]))[0]
+    return spark.createDataFrame([(*row, row[0] == best) for row in rows],
+                                 "factors int, n_test bigint, rmse double, baseline_rmse double, chosen boolean")

@@ -17,7 +17,7 @@ LISTS = ("popular_hits", "cf_hits", "menu_model_hits", "restaurant_model_hits")
 def lists_of(area: Area, k: int = 10) -> dict[str, DataFrame]:
     """The restaurants (user_id, restaurant_id) on each list of each user."""
     best = lambda scores: top_k(scores, "user_id", [score_order("predict", 6), F.asc("restaurant_id")], k)
-    tables = (popular_nearby(area), best(area.cf_restaurant_scores()), best(area.mf_menu_restaurant_scores),
+    tables = (popular_nearby(area.src.reviews, area.near_m), best(area.cf_restaurant_scores()), best(area.mf_menu_restaurant_scores),
               best(area.mf_restaurant_scores))
     return {name: table.select("user_id", "restaurant_id") for name, table in zip(LISTS, tables)}
 

@@ -25,6 +25,8 @@ from ..sources.tables import Sources
 # Seed of the hold-out split and of ALS; fixed so that reruns agree.
 SEED = 42
 MENU_KEYS = ["user_id", "restaurant_id", "menu_id"]
+# Numbers of latent factors that the menu model can have; without any it has biases only.
+FACTOR_CHOICES = (0, 10, 100)
 RESTAURANT_KEYS = ["user_id", "restaurant_id"]
 
 
@@ -289,11 +291,11 @@ def restaurant_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     return R.restaurant_rating_stats(Sources(spark, folder).reviews)
 
 
-def popular_nearby(a: Area) -> DataFrame:
-    """Each user's ten nearby restaurants with the best like rate."""
-    stats = (R.restaurant_rating_stats(a.src.reviews).where(F.col("rated") > 0)
+def popular_nearby(reviews: DataFrame, near: DataFrame) -> DataFrame:
+    """Each user's ten restaurants of ``near`` with the best like rate."""
+    stats = (R.restaurant_rating_stats(reviews).where(F.col("rated") > 0)
              .select("restaurant_id", "like_rate", "rated"))
-    scored = a.near_m.select("user_id", "restaurant_id").join(stats, "restaurant_id")
+    scored = near.select("user_id", "restaurant_id").join(stats, "restaurant_id")
     ranked = top_k(scored, "user_id", [F.col("like_rate").desc(),
                                        F.col("rated").desc(),
                                        F.col("restaurant_id").asc()])
@@ -301,7 +303,8 @@ def popular_nearby(a: Area) -> DataFrame:
 
 
 def nearby_popular_restaurants(spark: SparkSession, folder: str) -> DataFrame:
-    return popular_nearby(Area(spark, folder))
+    a = Area(spark, folder)
+    return popular_nearby(a.src.reviews, a.near_m)
 
 
 def similar_restaurants(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,6 +430,12 @@ def menu_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
                           "user_id", "menu_id")
 
 
+def choose_menu_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out error of the menu model without, with 10 and with 100 factors; the lowest is chosen."""
+    return M.cross_validated(Area(spark, folder, materialise=True).menu_ratings, "user_id", "menu_id",
+                             MENU_KEYS, FACTOR_CHOICES, SEED)
+
+
 def cf_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out error of the weighted-neighbour menu scores.
 

@@ -12,10 +12,11 @@ skips the jobs whose tables that run has written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import compact, validation as V
+from ..functions.ranking import score_order, top_k
+from ..operators import cf, compact, ratings as R, validation as V
 from ..sources.store import BATCH_ROWS, TableStore, upsert_into
 from ..sources.tables import SCHEMAS, SOURCE_TABLES, Sources, check_schema, table_path
 from . import catalog
@@ -142,6 +143,42 @@ def erase_deleted_accounts(src: Sources, store: TableStore) -> DataFrame:
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
+def tidy_name(name: str) -> Column:
+    """A name with single spaces and none at its ends; NULL if nothing is left."""
+    spaced = F.trim(F.regexp_replace(name, r"[\x09-\x0D\x20]+", " "))
+    return F.when(spaced != "", spaced)
+
+
+def publish_recommendations(area: Area, store: TableStore) -> DataFrame:
+    """Store the list that every account is shown: up to ten restaurants, by name.
+
+    Users with CF scores get their best-scored restaurants, each with its best
+    menu that is still offered.  All others, also those who never wrote a
+    review, get the restaurants near them with the best like rate.  The lists
+    are a whole table, which readers see only once it is written in full.
+    """
+    src, keys = area.src, ["user_id", "restaurant_id"]
+    menus = store.write("scored_menus", area.cf_menu_scores())
+    best = top_k(cf.restaurant_rollup(menus), "user_id",
+                 [score_order("predict", 6), F.asc("restaurant_id")])
+    offered = src.menus.select("restaurant_id", "menu_id", F.col("name").alias("menu"), "price")
+    # The smallest struct is the best score, and of equal ones the smallest menu.
+    dishes = (menus.join(best.select(*keys), keys, "left_semi").join(offered, ["restaurant_id", "menu_id"])
+              .groupBy(*keys).agg(F.min(F.struct((-F.round("predict", 6)).alias("order"), "menu_id", "menu", "price"))
+                                  .alias("dish")))
+    personal = (best.join(dishes, keys, "left")
+                .select(*keys, "rank", F.lit("personal").alias("source"), F.col("predict").alias("score"), "dish"))
+    others = src.users.join(menus.select("user_id").distinct(), "user_id", "left_anti")
+    popular = (catalog.popular_nearby(src.reviews, R.near_3000m(others, src.restaurants))
+               .select(*keys, "rank", F.lit("popular").alias("source"), F.col("like_rate").alias("score"),
+                       F.lit(None).cast(personal.schema["dish"].dataType).alias("dish")))
+    lists = personal.unionByName(popular).join(src.restaurants.select("restaurant_id", "name"), "restaurant_id")
+    return store.write("recommendations", lists.select(
+        "user_id", "rank", "source", "restaurant_id", tidy_name("name").alias("restaurant_name"), "score",
+        F.col("dish.menu_id").alias("menu_id"), tidy_name("dish.menu").alias("menu_name"),
+        F.col("dish.price").alias("price")))
+
+
 def load_sources(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
     """Check all source schemas, then store one typed table per source.
 

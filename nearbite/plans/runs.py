@@ -81,6 +81,10 @@ def erase_deleted_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.erase_deleted_accounts(Sources(spark, folder), _store(spark, "accounts"))
 
 
+def publish_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.publish_recommendations(Area(spark, folder, materialise=True), _store(spark, "recommendations"))
+
+
 def batched_score_export(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.export_scores(Area(spark, folder, materialise=True).cf_restaurant_scores(),
                               _store(spark, "export"))
