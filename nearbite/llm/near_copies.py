@@ -126,14 +126,13 @@ def links_in_block(sets: list[np.ndarray], sides: np.ndarray, percent: int,
     return root
 
 
-def _compared(docs: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+def _compared(dealt: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) found within each block of ``dealt``.
 
-    Its columns are block (a struct), side, id, and the group that an id is
-    already known to belong to.
+    Its columns are block (a struct), side, id, the group that an id is
+    already known to belong to, and text.
     """
-    texts = (docs.select("doc_id", "text").join(dealt, F.col("doc_id") == F.col("id"))
-             .select("block", "side", "id", "known", "text").repartition("block")
+    texts = (dealt.select("block", "side", "id", "known", "text").repartition("block")
              .sortWithinPartitions("block", "side", "id"))
 
     def run(batches):
@@ -180,12 +179,16 @@ def confirmed(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     block = lambda one, other: F.struct(F.col("family"), one.alias("one"), other.alias("other"))
     sizes = stored(_blocks(families, "parts"), "family-sizes")
     members = stored(families.join(sizes, "family"), "families")
+    # Most documents have no family.  Spark derives a Bloom filter only from a
+    # table with a condition, and this one holds for every member.
+    texts = stored(docs.select(F.col("doc_id").alias("id"), "text")
+                   .join(members.where("n_shingles > 0"), "id"), "family-texts", prefilter_joins=True)
     own = F.array(part(F.col("parts")))
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
-    within = members.withColumn("at", F.explode(F.when(F.col("id") == F.col("family"), everywhere).otherwise(own)))
-    links = stored(_compared(docs, within.select(
+    within = texts.withColumn("at", F.explode(F.when(F.col("id") == F.col("family"), everywhere).otherwise(own)))
+    links = stored(_compared(within.select(
         block(F.col("at"), F.lit(-1)).alias("block"), F.lit(0).alias("side"), "id",
-        F.col("id").alias("known")), percent), "block-links")
+        F.col("id").alias("known"), "text"), percent), "block-links")
     large = members.where("parts > 1")
     if large.isEmpty():
         return links
@@ -200,7 +203,8 @@ def confirmed(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     right = (large.join(counts, "family").withColumn("other", part(F.col("parts")))
              .withColumn("one", F.explode(F.sequence(F.lit(0), F.col("others") - 1))).withColumn("side", F.lit(1)))
     sides = [d.select(block(F.col("one"), F.col("other")).alias("block"), "side", "id", "known") for d in (left, right)]
-    return links.unionByName(_compared(docs, sides[0].unionByName(sides[1]), percent))
+    dealt = sides[0].unionByName(sides[1]).join(texts.where("parts > 1").select("id", "text"), "id")
+    return links.unionByName(_compared(dealt, percent))
 
 
 def near_copies(docs: DataFrame, percent: int = 75, bands: int = BANDS,
