@@ -4,8 +4,9 @@
   per restaurant is built once; a neighbourhood's estimate is the union of
   the sketches of its restaurants, so no (anchor, rater) pair is ever formed.
 * Quantiles use ``percentile_approx`` with a bounded rank error.
-* The near-pair count groups users by exact position first: many users share
-  one point, and each distinct point is joined once, weighted by its users.
+* The near-pair count joins the centres of small cells, weighted by the users
+  and restaurants in them.  How many centres lie within a radius depends on the
+  cell size alone, so a crowded city costs no more than its area.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from .spatial import within_metres
 # log2 of the HLL sketch size; 14 gives a relative standard error near 0.8%.
 HLL_LG_K = 14
 
+# Cells per degree: at most 56 m a side, small against a radius of 3,000 m.
+CELLS_PER_DEGREE = 2000
+
 
 def distinct_per_group(df: DataFrame, group: str, value: str,
                        out: str) -> DataFrame:
@@ -46,19 +50,31 @@ def local_rater_estimates(near: DataFrame, ratings: DataFrame) -> DataFrame:
     return groups_with_zero(anchors, merged, "user_id", "raters_estimate")
 
 
+def cell_centres(places: DataFrame, key: str) -> DataFrame:
+    """(``key``, lat, lng): the mean position in each cell.
+
+    ``key`` is a struct of the cell's row, its column and its number of places.
+    Rows with a missing or NaN coordinate are in no cell.  A cell with one
+    position keeps it, so sparse areas lose no precision.
+    """
+    row, column = (F.floor(F.col(c) * CELLS_PER_DEGREE) for c in ("lat", "lng"))
+    return (places.where("lat is not null and lng is not null and not isnan(lat) and not isnan(lng)")
+            .groupBy(row.alias("row"), column.alias("column"))
+            .agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"),
+                 F.count(F.lit(1)).alias("places"))
+            .select(F.struct("row", "column", "places").alias(key), "lat", "lng"))
+
+
 def near_pair_estimate(anchors: DataFrame, restaurants: DataFrame,
                        radius_m: float = 3000.0) -> DataFrame:
     """One row: pairs within the radius and users with any such pair."""
-    points = (anchors.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-              .groupBy("lat", "lng").agg(F.count(F.lit(1)).alias("users"))
-              .withColumn("point_id", F.xxhash64("lat", "lng")))
-    pairs = within_metres(points, restaurants, "point_id", "restaurant_id", radius_m)
-    per_point = (pairs.groupBy("point_id").agg(F.count(F.lit(1)).alias("places"))
-                 .join(points.select("point_id", "users"), "point_id"))
-    return per_point.agg(
-        F.coalesce(F.sum(F.col("places") * F.col("users")), F.lit(0)).cast("double")
+    near = (within_metres(cell_centres(anchors, "home"), cell_centres(restaurants, "area"),
+                          "home", "area", radius_m)
+            .groupBy("home").agg(F.sum("area.places").alias("restaurants")))
+    return near.agg(
+        F.coalesce(F.sum(F.col("restaurants") * F.col("home.places")), F.lit(0)).cast("double")
         .alias("pairs_estimate"),
-        F.coalesce(F.sum("users"), F.lit(0)).cast("double").alias("users_estimate"))
+        F.coalesce(F.sum("home.places"), F.lit(0)).cast("double").alias("users_estimate"))
 
 
 def score_deciles(scores: DataFrame, col: str = "predict",

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nearbite.functions.geo import EARTH_RADIUS_M
+from nearbite.operators import sketches
 from nearbite.plans import catalog, runs
 from support import data_dir
 
@@ -47,6 +50,24 @@ def test_near_pair_estimate(spark, folder):
         pairs.select("user_id").distinct().count(), rel=0.02)
 
 
+def test_near_pairs_of_a_crowded_town(spark):
+    """Many users and restaurants per cell, and rows without a position."""
+    rng = np.random.default_rng(5)
+    users, places = (np.array([60.0, 10.0]) + rng.random((n, 2)) * [0.01, 0.04] for n in (8000, 1500))
+    odd = [[None, 10.0], [float("nan"), 10.0], [60.0, None]]
+    frames = [spark.createDataFrame(p.tolist() + odd, "lat double, lng double") for p in (users, places)]
+    [row] = sketches.near_pair_estimate(*frames, radius_m=1000.0).collect()
+    (a, b), (c, d) = np.radians(users).T[:, :, None], np.radians(places).T[:, None]
+    h = np.sin((a - c) / 2) ** 2 + np.cos(a) * np.cos(c) * np.sin((b - d) / 2) ** 2
+    near = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(h)) < 1000
+    assert row.pairs_estimate == pytest.approx(near.sum(), rel=0.01)
+    assert row.users_estimate == pytest.approx(near.any(axis=1).sum(), rel=0.01)
+    # The town has 20 x 80 cells, whatever its number of users.
+    assert sketches.cell_centres(frames[0], "home").count() <= 1600
+    [none] = sketches.near_pair_estimate(frames[0].limit(0), frames[1]).collect()
+    assert tuple(none) == (0.0, 0.0)
+
+
 def test_score_deciles(spark, folder):
     scores = [r.predict for r in catalog.cf_restaurant_scores(spark, folder).collect()]
     n = len(scores)
