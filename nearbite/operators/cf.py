@@ -11,36 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ratings import as_anchor
+from .neighbourhoods import weighted_ratings, weighted_sums
 from .similarity import positive_edges
 
 
+def _weights(edges: DataFrame) -> DataFrame:
+    return positive_edges(edges).select(
+        F.col("user_id").alias("anchor_id"), F.col("target_user_id").alias("user_id"),
+        F.col("similarity").alias("weight"))
+
+
 def weighted_neighbour_ratings(near: DataFrame, ratings: DataFrame,
                                edges: DataFrame) -> DataFrame:
-    """Menu ratings near each anchor by its positively weighted raters.
+    """Menu ratings near each anchor by its positively weighted raters."""
+    return weighted_ratings(near, ratings, _weights(edges))
 
-    The anchor's nearby restaurants are paired with its positive edges first
-    (both keyed by the anchor), and the pairs then pick out the raters' own
-    ratings by (rater, restaurant).  This never builds every local rating of
-    every rater, only those of raters the anchor weighs, which is a fraction
-    of the neighbourhood fan-out.
+
+def cf_menu_scores(near: DataFrame, ratings: DataFrame, edges: DataFrame) -> DataFrame:
+    """sum(rating * weight) / sum(weight) per (anchor, restaurant, menu).
+
+    The sums are formed where the ratings are, and only they are shuffled.
     """
-    weights = positive_edges(edges).select(
-        F.col("user_id").alias("anchor_id"),
-        F.col("target_user_id").alias("user_id"),
-        F.col("similarity").alias("weight"))
-    reach = as_anchor(near).join(weights, "anchor_id")
-    return (reach.join(ratings, ["user_id", "restaurant_id"])
-            .select("anchor_id", "user_id", "restaurant_id", "menu_id",
-                    "rating", "weight"))
-
-
-def cf_menu_scores(weighted: DataFrame) -> DataFrame:
-    """sum(rating * weight) / sum(weight) per (anchor, restaurant, menu)."""
-    return (weighted.groupBy("anchor_id", "restaurant_id", "menu_id")
-            .agg(F.try_divide(F.sum(F.col("rating") * F.col("weight")),
-                              F.sum("weight")).alias("predict"))
-            .withColumnRenamed("anchor_id", "user_id"))
+    return (weighted_sums(near, ratings, _weights(edges))
+            .groupBy(F.col("anchor_id").alias("user_id"), "restaurant_id", "menu_id")
+            .agg(F.try_divide(F.sum("weighted"), F.sum("weight")).alias("predict")))
 
 
 def restaurant_rollup(menu_scores: DataFrame) -> DataFrame:

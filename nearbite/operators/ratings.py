@@ -128,46 +128,6 @@ def restaurant_rating_stats(reviews: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("reviewers")))
 
 
-def rater_restaurant_stats(ratings: DataFrame) -> DataFrame:
-    """Per (user_id, restaurant_id): count, sum, sum of squares, min, max.
-
-    Means, norms and the varied-rater test over any set of restaurants follow
-    from these by summing, so neighbourhood statistics never need the
-    menu-level fan-out.
-    """
-    return (ratings.groupBy("user_id", "restaurant_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
-                 F.sum(F.col("rating") * F.col("rating")).alias("ss"),
-                 F.min("rating").alias("lo"), F.max("rating").alias("hi")))
-
-
-def local_rater_stats(near: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per (anchor_id, user_id): n, s, ss, lo, hi over the anchor's area."""
-    return (as_anchor(near).join(rater_restaurant_stats(ratings), "restaurant_id")
-            .groupBy("anchor_id", "user_id")
-            .agg(F.sum("n").alias("n"), F.sum("s").alias("s"),
-                 F.sum("ss").alias("ss"), F.min("lo").alias("lo"),
-                 F.max("hi").alias("hi")))
-
-
-def neighbourhood_sizes(anchors: DataFrame, near: DataFrame,
-                        ratings: DataFrame) -> DataFrame:
-    """Per anchor: nearby restaurants, distinct local raters, local ratings."""
-    restaurants = (near.groupBy("user_id")
-                   .agg(F.count(F.lit(1)).alias("near_restaurants")))
-    local = (local_rater_stats(near, ratings).groupBy("anchor_id")
-             .agg(F.count(F.lit(1)).alias("local_raters"),
-                  F.sum("n").alias("local_ratings"))
-             .withColumnRenamed("anchor_id", "user_id"))
-    zero = F.lit(0).cast("bigint")
-    return (anchors.select("user_id").join(restaurants, "user_id", "left")
-            .join(local, "user_id", "left")
-            .select("user_id",
-                    F.coalesce("near_restaurants", zero).alias("near_restaurants"),
-                    F.coalesce("local_raters", zero).alias("local_raters"),
-                    F.coalesce("local_ratings", zero).alias("local_ratings")))
-
-
 def restaurant_reach(restaurants: DataFrame, near: DataFrame) -> DataFrame:
     """Per located restaurant, the number of anchors within the radius."""
     reach = near.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("n"))

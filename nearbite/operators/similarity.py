@@ -9,13 +9,10 @@ matrix reduces to a sparse sum over co-rated items::
 
     similarity(a, v) = 100 * sum_i d(a,i) d(v,i) / (|d(a)| |d(v)|)
 
-Means and norms come from per-(rater, restaurant) sums.  The dot products
-come from joining only the anchor's own nearby ratings to the other ratings
-of the same item, so the join emits at most one row per local rating; the
-expanded product ``sum(r_a r_v) - m_v sum(r_a) - m_a sum(r_v) + k m_a m_v``
-is then finished per (anchor, rater).  Results are rounded to 6 decimals
-with negative zero written as zero, so the ``> 0`` test downstream is
-stable against summation order.
+Means, norms and sums are taken inside groups of anchors who live close together
+(see ``neighbourhoods``), so only the similarities leave them.  Results are
+rounded to 6 decimals with negative zero written as zero, so the ``> 0`` test
+downstream is stable against summation order.
 """
 
 from __future__ import annotations
@@ -23,94 +20,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ratings import as_anchor, local_rater_stats
+from .neighbourhoods import varied_neighbours
 
 
-def varied_raters(near: DataFrame, ratings: DataFrame) -> DataFrame:
-    """(anchor_id, user_id, n, s, ss) of raters with two or more local values."""
-    return (local_rater_stats(near, ratings).where(F.col("lo") < F.col("hi"))
-            .select("anchor_id", "user_id", "n", "s", "ss"))
+def varied_local_raters(neighbours: DataFrame) -> DataFrame:
+    return neighbours.select("anchor_id", "user_id", "n_items", "mean_rating")
 
 
-def varied_local_raters(varied: DataFrame) -> DataFrame:
-    return varied.select("anchor_id", "user_id", F.col("n").alias("n_items"),
-                         (F.col("s") / F.col("n")).alias("mean_rating"))
-
-
-def centered_local_ratings(local_ratings: DataFrame,
-                           varied: DataFrame) -> DataFrame:
-    """Local ratings of varied raters minus their local mean."""
-    means = varied_local_raters(varied).select("anchor_id", "user_id",
-                                               "mean_rating")
-    return (local_ratings.join(means, ["anchor_id", "user_id"])
-            .select("anchor_id", "user_id", "restaurant_id", "menu_id",
-                    (F.col("rating") - F.col("mean_rating")).alias("deviation")))
-
-
-def _self_rows(varied: DataFrame) -> DataFrame:
-    return varied.where(F.col("user_id") == F.col("anchor_id"))
-
-
-def co_rating_sums(near: DataFrame, ratings: DataFrame,
-                   varied: DataFrame) -> DataFrame:
-    """Per (anchor_id, user_id): co-rated items and the sums over them."""
-    anchors = _self_rows(varied).select("anchor_id")
-    own = (ratings.withColumnRenamed("user_id", "anchor_id")
-           .join(as_anchor(near), ["anchor_id", "restaurant_id"], "left_semi")
-           .join(anchors, "anchor_id", "left_semi")
-           .select("anchor_id", "restaurant_id", "menu_id",
-                   F.col("rating").alias("r_a")))
-    others = ratings.select("user_id", "restaurant_id", "menu_id",
-                            F.col("rating").alias("r_v"))
-    return (own.join(others, ["restaurant_id", "menu_id"])
-            .groupBy("anchor_id", "user_id")
-            .agg(F.count(F.lit(1)).alias("shared"),
-                 F.sum(F.col("r_a") * F.col("r_v")).alias("sab"),
-                 F.sum("r_a").alias("sa"), F.sum("r_v").alias("sb")))
-
-
-def similarity_frame(near: DataFrame, ratings: DataFrame,
-                     varied: DataFrame | None = None,
-                     co_rated_only: bool = False) -> DataFrame:
+def similarity_frame(neighbours: DataFrame, co_rated_only: bool = False) -> DataFrame:
     """One row per (anchor, varied rater) of self-varied anchors.
 
     Columns: user_id (anchor), target_user_id, similarity, shared_items,
     anchor_items, target_items.  With ``co_rated_only``, raters who share no
     item with the anchor, and so have a similarity of zero, are left out.
     """
-    if varied is None:
-        varied = varied_raters(near, ratings)
-    anchor = _self_rows(varied).select("anchor_id", F.col("n").alias("n_a"),
-                                       F.col("s").alias("s_a"),
-                                       F.col("ss").alias("ss_a"))
-    joined = (varied.join(anchor, "anchor_id")
-              .join(co_rating_sums(near, ratings, varied),
-                    ["anchor_id", "user_id"], "inner" if co_rated_only else "left"))
-    m_a = F.col("s_a") / F.col("n_a")
-    m_v = F.col("s") / F.col("n")
-    var_a = F.greatest(F.col("ss_a") - F.col("s_a") * m_a, F.lit(0.0))
-    var_v = F.greatest(F.col("ss") - F.col("s") * m_v, F.lit(0.0))
-    dot = F.coalesce(F.col("sab") - m_v * F.col("sa") - m_a * F.col("sb")
-                     + F.col("shared") * m_a * m_v, F.lit(0.0))
-    sim = F.round(F.lit(100.0) * F.try_divide(dot, F.sqrt(var_a * var_v)), 6) + 0.0
-    return joined.select(
+    rows = neighbours.where(F.col("anchor_items").isNotNull())
+    return (rows.where("shared_items > 0") if co_rated_only else rows).select(
         F.col("anchor_id").alias("user_id"),
         F.col("user_id").alias("target_user_id"),
-        sim.alias("similarity"),
-        F.coalesce("shared", F.lit(0).cast("bigint")).alias("shared_items"),
-        F.col("n_a").alias("anchor_items"),
-        F.col("n").alias("target_items"))
-
-
-def user_similarity(near: DataFrame, ratings: DataFrame) -> DataFrame:
-    return similarity_frame(near, ratings).select("user_id", "target_user_id",
-                                                  "similarity")
+        (F.round("similarity", 6) + 0.0).alias("similarity"),
+        "shared_items", "anchor_items", F.col("n_items").alias("target_items"))
 
 
-def pair_support(near: DataFrame, ratings: DataFrame) -> DataFrame:
-    return similarity_frame(near, ratings).select(
-        "user_id", "target_user_id", "shared_items", "anchor_items",
-        "target_items")
+def user_similarity(near: DataFrame, ratings: DataFrame, co_rated_only: bool = False) -> DataFrame:
+    return similarity_frame(varied_neighbours(near, ratings), co_rated_only).select(
+        "user_id", "target_user_id", "similarity")
 
 
 def positive_edges(edges: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import great_circle_m, law_of_cosines_km
 from ..functions.ranking import score_order, top_k
-from ..operators import cf, factorization as M, likers, ratings as R, reshape, similarity as S
+from ..operators import (cf, factorization as M, likers, neighbourhoods as N, ratings as R, reshape,
+                         similarity as S)
 from ..session import run_folder
 from ..sources.tables import Sources
 
@@ -34,7 +35,7 @@ class Area:
     """The shared building blocks of one data folder, built lazily.
 
     With ``materialise`` the blocks that several outputs share (positions,
-    neighbourhoods, rating tables, varied raters) are written as Parquet to a
+    neighbourhoods, rating tables) are written as Parquet to a
     fresh folder under the shared folder on first use and read back, so a job
     that derives several tables from them computes each once instead of once
     per output, and later stages read a columnar file (with pruning and
@@ -101,34 +102,22 @@ class Area:
             self.near_m, self.menu_ratings))
 
     @property
-    def varied(self) -> DataFrame:
-        return self._get("varied", lambda: S.varied_raters(self.near_m,
-                                                           self.menu_ratings),
-                         shared=True)
-
-    @property
-    def similarity(self) -> DataFrame:
-        return self._get("similarity", lambda: S.similarity_frame(
-            self.near_m, self.menu_ratings, self.varied))
+    def varied_neighbours(self) -> DataFrame:
+        return self._get("varied", lambda: N.varied_neighbours(self.near_m, self.menu_ratings))
 
     @property
     def user_similarity(self) -> DataFrame:
-        return self.similarity.select("user_id", "target_user_id", "similarity")
+        return S.similarity_frame(self.varied_neighbours).select("user_id", "target_user_id", "similarity")
 
     @property
     def co_rated_similarity(self) -> DataFrame:
         """``user_similarity`` of those who share an item: all that scores can weigh."""
-        return self._get("co_rated_similarity", lambda: S.similarity_frame(
-            self.near_m, self.menu_ratings, self.varied, co_rated_only=True).select(
-                "user_id", "target_user_id", "similarity"))
-
-    def weighted_neighbour_ratings(self, edges: DataFrame | None = None) -> DataFrame:
-        return cf.weighted_neighbour_ratings(
-            self.near_m, self.menu_ratings,
-            self.co_rated_similarity if edges is None else edges)
+        return S.similarity_frame(self.varied_neighbours, co_rated_only=True).select(
+            "user_id", "target_user_id", "similarity")
 
     def cf_menu_scores(self, edges: DataFrame | None = None) -> DataFrame:
-        return cf.cf_menu_scores(self.weighted_neighbour_ratings(edges))
+        return cf.cf_menu_scores(self.near_m, self.menu_ratings,
+                                 self.co_rated_similarity if edges is None else edges)
 
     def cf_restaurant_scores(self, edges: DataFrame | None = None) -> DataFrame:
         return cf.restaurant_rollup(self.cf_menu_scores(edges))
@@ -184,6 +173,11 @@ class Area:
                          "user_id", "restaurant_id")
 
 
+def _shared(spark: SparkSession, folder: str) -> Area:
+    """An area for queries that read neighbourhoods and ratings several times."""
+    return Area(spark, folder, materialise=True)
+
+
 def start_of_latest(reviews: DataFrame, unit: str) -> F.Column:
     """Midnight UTC on the first day of the ``unit`` (day, month) of the latest review."""
     latest = reviews.agg(F.unix_micros(F.max("created_at"))).first()[0]
@@ -236,8 +230,8 @@ def local_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def neighbourhood_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    a = Area(spark, folder)
-    return R.neighbourhood_sizes(a.anchors, a.near_m, a.menu_ratings)
+    a = _shared(spark, folder)
+    return N.neighbourhood_sizes(a.anchors, a.near_m, a.menu_ratings)
 
 
 def restaurant_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,34 +308,34 @@ def similar_restaurants(spark: SparkSession, folder: str) -> DataFrame:
 # --- similarity ------------------------------------------------------------
 
 def varied_local_raters(spark: SparkSession, folder: str) -> DataFrame:
-    return S.varied_local_raters(Area(spark, folder).varied)
+    return S.varied_local_raters(_shared(spark, folder).varied_neighbours)
 
 
 def centered_local_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    a = Area(spark, folder)
-    return S.centered_local_ratings(a.local_menu_ratings, a.varied)
+    a = _shared(spark, folder)
+    return N.centered_local_ratings(a.near_m, a.menu_ratings)
 
 
 def user_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    return Area(spark, folder).user_similarity
+    return _shared(spark, folder).user_similarity
 
 
 def positive_similarity_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return S.positive_edges(Area(spark, folder).user_similarity)
+    return S.positive_edges(_shared(spark, folder).user_similarity)
 
 
 def pair_support(spark: SparkSession, folder: str) -> DataFrame:
-    return Area(spark, folder).similarity.select(
+    return S.similarity_frame(_shared(spark, folder).varied_neighbours).select(
         "user_id", "target_user_id", "shared_items", "anchor_items",
         "target_items")
 
 
 def similarity_asymmetry(spark: SparkSession, folder: str) -> DataFrame:
-    return S.similarity_asymmetry(Area(spark, folder).user_similarity)
+    return S.similarity_asymmetry(_shared(spark, folder).user_similarity)
 
 
 def top_similar_users(spark: SparkSession, folder: str) -> DataFrame:
-    edges = Area(spark, folder).user_similarity.where(
+    edges = _shared(spark, folder).user_similarity.where(
         F.col("user_id") != F.col("target_user_id"))
     ranked = top_k(edges, "user_id", [F.col("similarity").desc(),
                                       F.col("target_user_id").asc()])
@@ -349,26 +343,27 @@ def top_similar_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similarity_edge_changes(spark: SparkSession, folder: str) -> DataFrame:
-    a = Area(spark, folder)
+    a = _shared(spark, folder)
     return S.edge_changes(a.user_similarity, a.src.user_comp)
 
 
 # --- collaborative filtering ---------------------------------------------
 
 def weighted_neighbour_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return Area(spark, folder).weighted_neighbour_ratings()
+    a = _shared(spark, folder)
+    return cf.weighted_neighbour_ratings(a.near_m, a.menu_ratings, a.co_rated_similarity)
 
 
 def cf_menu_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return Area(spark, folder).cf_menu_scores()
+    return _shared(spark, folder).cf_menu_scores()
 
 
 def cf_restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return Area(spark, folder).cf_restaurant_scores()
+    return _shared(spark, folder).cf_restaurant_scores()
 
 
 def cf_scores_stored_weights(spark: SparkSession, folder: str) -> DataFrame:
-    a = Area(spark, folder)
+    a = _shared(spark, folder)
     return a.cf_restaurant_scores(a.src.user_comp)
 
 
@@ -386,7 +381,7 @@ def top_cf_menus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_score_rows(spark: SparkSession, folder: str) -> DataFrame:
-    a = Area(spark, folder)
+    a = _shared(spark, folder)
     fresh = a.cf_restaurant_scores().select("user_id", "restaurant_id")
     return a.src.user_predict.join(fresh, ["user_id", "restaurant_id"], "left_anti")
 
@@ -444,12 +439,10 @@ def cf_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     same), and each held-out rating is compared with the score of its own
     (user, restaurant, menu), so a rating never predicts itself.
     """
-    a = Area(spark, folder)
+    a = _shared(spark, folder)
     train = a.menu_split.where(~F.col("held_out")).drop("held_out")
     held = a.menu_split.where(F.col("held_out")).drop("held_out")
-    edges = S.similarity_frame(a.near_m, train).select(
-        "user_id", "target_user_id", "similarity")
-    scores = cf.cf_menu_scores(cf.weighted_neighbour_ratings(a.near_m, train, edges))
+    scores = cf.cf_menu_scores(a.near_m, train, S.user_similarity(a.near_m, train, co_rated_only=True))
     return cf.holdout_error(held, scores, M.mean_rating(train))
 
 
@@ -468,9 +461,8 @@ def restaurant_cf_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     a = Area(spark, folder, materialise=True)
     held = a.restaurant_split.where("held_out").select(*RESTAURANT_KEYS, "rating")
     train = a.menu_ratings.join(held, RESTAURANT_KEYS, "left_anti")
-    edges = S.similarity_frame(a.near_m, train, co_rated_only=True).select(
-        "user_id", "target_user_id", "similarity")
-    scores = cf.restaurant_rollup(cf.cf_menu_scores(cf.weighted_neighbour_ratings(a.near_m, train, edges)))
+    edges = S.user_similarity(a.near_m, train, co_rated_only=True)
+    scores = cf.restaurant_rollup(cf.cf_menu_scores(a.near_m, train, edges))
     if held.isEmpty():
         # Without ratings there is no model either.
         both = held.withColumns({"predict": F.lit(None).cast("double"), "model": F.lit(None).cast("double")})
@@ -494,7 +486,7 @@ def bias_only_restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
 # --- combined reports ----------------------------------------------------
 
 def blended_restaurant_scores(spark: SparkSession, folder: str) -> DataFrame:
-    a = Area(spark, folder)
+    a = _shared(spark, folder)
     keys = ["user_id", "restaurant_id"]
     cf_s = a.cf_restaurant_scores().withColumnRenamed("predict", "cf_predict")
     mf_s = a.mf_restaurant_scores.withColumnRenamed("predict", "mf_predict")
@@ -512,7 +504,7 @@ def top_blended_restaurants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scoring_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    a = Area(spark, folder)
+    a = _shared(spark, folder)
     cf_n = a.cf_restaurant_scores().groupBy("user_id").agg(
         F.count(F.lit(1)).alias("cf_restaurants"))
     menu_n = a.menu_candidates.groupBy("user_id").agg(

@@ -126,7 +126,7 @@ def approx_near_pair_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_cf_score_deciles(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.score_deciles(Area(spark, folder).cf_restaurant_scores())
+    return sketches.score_deciles(Area(spark, folder, materialise=True).cf_restaurant_scores())
 
 
 def approx_top_similar_users(spark: SparkSession, folder: str) -> DataFrame:
