@@ -35,7 +35,7 @@ def shuffled_rows(plan) -> int:
     return own + sum(shuffled_rows(children.apply(k)) for k in range(children.size()))
 
 
-@pytest.mark.parametrize("query", ["user_similarity"])
+@pytest.mark.parametrize("query", ["user_similarity", "centered_local_ratings"])
 def test_pairs_of_anchors_and_ratings_are_not_shuffled(spark, folder, query):
     result = getattr(catalog, query)(spark, folder)
     assert result.collect()
