@@ -43,6 +43,12 @@ def test_pairs_of_anchors_and_ratings_are_not_shuffled(spark, folder, query):
     assert shuffled_rows(result._jdf.queryExecution().executedPlan()) < PEOPLE * PEOPLE * PLACES / 2
 
 
+def test_reviews_are_read_once_for_all_anchors(spark, folder):
+    result = catalog.local_reviews(spark, folder)
+    assert result.count() == PEOPLE * PEOPLE * PLACES * 2
+    assert "ShuffledHashJoin" in result._jdf.queryExecution().toString()
+
+
 def test_small_groups_give_the_same_results(spark, folder, monkeypatch):
     def results():
         area = catalog.Area(spark, folder)
