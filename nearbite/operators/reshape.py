@@ -11,8 +11,9 @@ rating of the item.  Only tiles holding at least one rating exist, so the
 wide form is never larger than ``width`` times the long one, and a popular
 item spreads over as many rows as its raters need rather than one huge row.
 
-Building the tiles is one grouped aggregation over (item, block) with a
-pivot over the fixed slot numbers; unpivoting is a narrow ``unpivot``.
+Building the tiles is one grouped aggregation over (item, block).  Most tiles
+hold few ratings, so only the rated cells are grouped, and a row gets its full
+width when it leaves; unpivoting is a narrow ``unpivot``.
 """
 
 from __future__ import annotations
@@ -46,11 +47,12 @@ def rating_matrix(ratings: DataFrame, item_cols: list[str],
             .select(*item_cols, block.alias("user_block"),
                     slot.cast("int").alias("slot"),
                     F.col(value_col).cast("double").alias("value")))
-    wide = (long.groupBy(*item_cols, "user_block")
-            .pivot("slot", list(range(width))).agg(F.avg("value")))
-    return wide.select(*item_cols, "user_block",
-                       *[F.col(str(j)).alias(c)
-                         for j, c in enumerate(slot_columns(width))])
+    cells = long.groupBy(*item_cols, "user_block", "slot").agg(F.avg("value").alias("value"))
+    tiles = (cells.groupBy(*item_cols, "user_block")
+             .agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("cells")))
+    return tiles.select(*item_cols, "user_block",
+                        *[F.try_element_at("cells", F.lit(j)).alias(c)
+                          for j, c in enumerate(slot_columns(width))])
 
 
 def unpivot_rating_matrix(matrix: DataFrame, item_cols: list[str],

@@ -42,6 +42,12 @@ def test_cells_sit_at_their_users(spark):
         assert hit.iloc[0][f"u{slot}"] == row.rating
 
 
+def test_only_rated_cells_are_grouped(spark):
+    rows = spark.createDataFrame([(1, 1, 1, 1.0)], "user_id bigint, restaurant_id bigint, menu_id bigint, rating double")
+    # A pivot keeps a value for every cell of a tile while it groups, rated or not.
+    assert "pivot" not in reshape.rating_matrix(rows, ITEM)._jdf.queryExecution().toString().lower()
+
+
 def test_round_trip_drops_empty_cells(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     wide = reshape.rating_matrix(df, ITEM, width=4)
