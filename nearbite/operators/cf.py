@@ -15,25 +15,31 @@ from .neighbourhoods import weighted_ratings, weighted_sums
 from .similarity import positive_edges
 
 
-def _weights(edges: DataFrame) -> DataFrame:
-    return positive_edges(edges).select(
+def _weights(edges: DataFrame | None) -> DataFrame | None:
+    return None if edges is None else positive_edges(edges).select(
         F.col("user_id").alias("anchor_id"), F.col("target_user_id").alias("user_id"),
         F.col("similarity").alias("weight"))
 
 
 def weighted_neighbour_ratings(near: DataFrame, ratings: DataFrame,
-                               edges: DataFrame) -> DataFrame:
-    """Menu ratings near each anchor by its positively weighted raters."""
+                               edges: DataFrame | None = None) -> DataFrame:
+    """Menu ratings near each anchor by its positively weighted raters.
+
+    Without ``edges`` raters are weighed by ``user_similarity`` of the same ratings.
+    """
     return weighted_ratings(near, ratings, _weights(edges))
 
 
-def cf_menu_scores(near: DataFrame, ratings: DataFrame, edges: DataFrame) -> DataFrame:
+def cf_menu_scores(near: DataFrame, ratings: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """sum(rating * weight) / sum(weight) per (anchor, restaurant, menu).
 
-    The sums are formed where the ratings are, and only they are shuffled.
+    Without ``edges`` raters are weighed by ``user_similarity`` of the same
+    ratings.  The sums are formed where the ratings are, and only they are
+    shuffled, by user, so that later steps per user need no further shuffle.
     """
     return (weighted_sums(near, ratings, _weights(edges))
-            .groupBy(F.col("anchor_id").alias("user_id"), "restaurant_id", "menu_id")
+            .withColumnRenamed("anchor_id", "user_id").repartition("user_id")
+            .groupBy("user_id", "restaurant_id", "menu_id")
             .agg(F.try_divide(F.sum("weighted"), F.sum("weight")).alias("predict")))
 
 

@@ -158,7 +158,18 @@ def _near_rows(near: DataFrame) -> DataFrame:
     return _about(as_anchor(near), NEAR, "restaurant_id", F.lit(0), F.lit(0))
 
 
-def _similar(group: Group) -> list:
+def _own_rows(near: DataFrame, ratings: DataFrame) -> DataFrame:
+    own = (ratings.withColumnRenamed("user_id", "anchor_id")
+           .join(as_anchor(near), ["anchor_id", "restaurant_id"], "left_semi"))
+    return _about(own, OWN, "restaurant_id", F.col("menu_id"), F.col("rating"))
+
+
+def _similar(group: Group) -> tuple[np.ndarray, ...]:
+    """Numbers of the pairs (varied rater, anchor), and per pair what is known of them.
+
+    That is the rater's number of items and their mean, the similarity, the
+    number of shared items and of the anchor's, and whether the anchor is varied.
+    """
     count = group.sums(group.pair)
     mean = group.sums(group.pair, group.value) / np.maximum(count, 1)
     spread = group.sums(group.pair, (group.value - mean[group.pair]) ** 2)
@@ -182,8 +193,7 @@ def _similar(group: Group) -> list:
     varied_anchor = (low < high)[to]
     with np.errstate(divide="ignore", invalid="ignore"):
         similarity = 100 * dot[pairs] / np.sqrt(spread[pairs] * own_spread[to])
-    return [*group.names(pairs), count[pairs], mean[pairs],
-            pa.array(similarity, mask=~varied_anchor), shared[pairs], pa.array(own_count[to], mask=~varied_anchor)]
+    return pairs, count[pairs], mean[pairs], similarity, shared[pairs], own_count[to], varied_anchor
 
 
 def varied_neighbours(near: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -191,11 +201,15 @@ def varied_neighbours(near: DataFrame, ratings: DataFrame) -> DataFrame:
 
     ``similarity`` and ``anchor_items`` are NULL where the anchor's own are.
     """
+
+    def listed(group: Group) -> list:
+        pairs, count, mean, similarity, shared, own_count, varied_anchor = _similar(group)
+        return [*group.names(pairs), count, mean, pa.array(similarity, mask=~varied_anchor), shared,
+                pa.array(own_count, mask=~varied_anchor)]
+
     homes = blocks(near, ratings)
-    own = (ratings.withColumnRenamed("user_id", "anchor_id")
-           .join(as_anchor(near), ["anchor_id", "restaurant_id"], "left_semi"))
-    about = _near_rows(near).union(_about(own, OWN, "restaurant_id", F.col("menu_id"), F.col("rating")))
-    return _in_groups(_dealt_ratings(near, ratings, homes), _dealt_anchors(about, homes), _similar,
+    about = _near_rows(near).union(_own_rows(near, ratings))
+    return _in_groups(_dealt_ratings(near, ratings, homes), _dealt_anchors(about, homes), listed,
                       "anchor_id bigint, user_id bigint, n_items bigint, mean_rating double, "
                       "similarity double, shared_items bigint, anchor_items bigint")
 
@@ -245,24 +259,50 @@ def neighbourhood_sizes(anchors: DataFrame, near: DataFrame,
                     F.coalesce("local_ratings", zero).alias("local_ratings")))
 
 
-def _weighed(near: DataFrame, ratings: DataFrame, weights: DataFrame,
+def _given_weights(group: Group) -> np.ndarray:
+    """The weight of each (rater, anchor) that came with the group, zero for those without."""
+    anchor, rater, _, weight = group.known(EDGE)
+    at = np.minimum(np.searchsorted(group.users, rater), len(group.users) - 1)
+    found = group.users[at] == rater
+    return group.sums(at[found] * len(group.anchors) + anchor[found], weight[found])
+
+
+def _similarity_weights(group: Group) -> np.ndarray:
+    """The similarity of each (rater, anchor), to 6 decimals, zero where it is not positive."""
+    pairs, _, _, similarity, _, _, varied_anchor = _similar(group)
+    rounded = np.floor(np.where(varied_anchor, similarity, 0) * 1e6 + 0.5) / 1e6
+    weight = np.zeros(len(group.users) * len(group.anchors))
+    weight[pairs] = np.where(rounded > 0, rounded, 0)
+    return weight
+
+
+def _weighed(near: DataFrame, ratings: DataFrame, weights: DataFrame | None,
              function: Callable, schema: str) -> DataFrame:
-    """Apply ``function`` to groups and the weights of their pairs, zero for those without."""
+    """Apply ``function`` to groups and the weights of their pairs.
+
+    Without ``weights`` these are the positive similarities by the same ratings.
+    A group has all that they depend on, so they are worked out where they are
+    used and never shuffled.
+    """
+    weigh = _similarity_weights if weights is None else _given_weights
 
     def run(group: Group) -> list:
-        anchor, rater, _, weight = group.known(EDGE)
-        at = np.minimum(np.searchsorted(group.users, rater), len(group.users) - 1)
-        found = group.users[at] == rater
-        return function(group, group.sums(at[found] * len(group.anchors) + anchor[found], weight[found])[group.pair])
+        return function(group, weigh(group)[group.pair])
 
     homes = blocks(near, ratings)
-    edges = _about(weights, EDGE, "user_id", F.lit(0), F.col("weight"))
-    about = _dealt_anchors(_near_rows(near), homes).union(_dealt_anchors(edges, homes, "key"))
+    if weights is None:
+        about = _dealt_anchors(_near_rows(near).union(_own_rows(near, ratings)), homes)
+    else:
+        edges = _about(weights, EDGE, "user_id", F.lit(0), F.col("weight"))
+        about = _dealt_anchors(_near_rows(near), homes).union(_dealt_anchors(edges, homes, "key"))
     return _in_groups(_dealt_ratings(near, ratings, homes), about, run, schema)
 
 
-def weighted_ratings(near: DataFrame, ratings: DataFrame, weights: DataFrame) -> DataFrame:
-    """The local ratings of raters with a weight in (anchor_id, user_id, weight), all above zero."""
+def weighted_ratings(near: DataFrame, ratings: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """The local ratings of raters with a weight in (anchor_id, user_id, weight), all above zero.
+
+    Without ``weights`` a rater weighs as much as their positive similarity.
+    """
 
     def weighted(group: Group, weight: np.ndarray) -> list:
         kept = weight > 0
@@ -274,7 +314,7 @@ def weighted_ratings(near: DataFrame, ratings: DataFrame, weights: DataFrame) ->
                     "rating double, weight double")
 
 
-def weighted_sums(near: DataFrame, ratings: DataFrame, weights: DataFrame) -> DataFrame:
+def weighted_sums(near: DataFrame, ratings: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Per anchor and nearby menu: the sums of weights and of weighted ratings, in parts to add up."""
 
     def summed(group: Group, weight: np.ndarray) -> list:

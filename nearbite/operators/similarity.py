@@ -27,23 +27,21 @@ def varied_local_raters(neighbours: DataFrame) -> DataFrame:
     return neighbours.select("anchor_id", "user_id", "n_items", "mean_rating")
 
 
-def similarity_frame(neighbours: DataFrame, co_rated_only: bool = False) -> DataFrame:
+def similarity_frame(neighbours: DataFrame) -> DataFrame:
     """One row per (anchor, varied rater) of self-varied anchors.
 
     Columns: user_id (anchor), target_user_id, similarity, shared_items,
-    anchor_items, target_items.  With ``co_rated_only``, raters who share no
-    item with the anchor, and so have a similarity of zero, are left out.
+    anchor_items, target_items.
     """
-    rows = neighbours.where(F.col("anchor_items").isNotNull())
-    return (rows.where("shared_items > 0") if co_rated_only else rows).select(
+    return neighbours.where(F.col("anchor_items").isNotNull()).select(
         F.col("anchor_id").alias("user_id"),
         F.col("user_id").alias("target_user_id"),
         (F.round("similarity", 6) + 0.0).alias("similarity"),
         "shared_items", "anchor_items", F.col("n_items").alias("target_items"))
 
 
-def user_similarity(near: DataFrame, ratings: DataFrame, co_rated_only: bool = False) -> DataFrame:
-    return similarity_frame(varied_neighbours(near, ratings), co_rated_only).select(
+def user_similarity(near: DataFrame, ratings: DataFrame) -> DataFrame:
+    return similarity_frame(varied_neighbours(near, ratings)).select(
         "user_id", "target_user_id", "similarity")
 
 

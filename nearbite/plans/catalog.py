@@ -109,15 +109,9 @@ class Area:
     def user_similarity(self) -> DataFrame:
         return S.similarity_frame(self.varied_neighbours).select("user_id", "target_user_id", "similarity")
 
-    @property
-    def co_rated_similarity(self) -> DataFrame:
-        """``user_similarity`` of those who share an item: all that scores can weigh."""
-        return S.similarity_frame(self.varied_neighbours, co_rated_only=True).select(
-            "user_id", "target_user_id", "similarity")
-
     def cf_menu_scores(self, edges: DataFrame | None = None) -> DataFrame:
-        return cf.cf_menu_scores(self.near_m, self.menu_ratings,
-                                 self.co_rated_similarity if edges is None else edges)
+        """Weighed by ``edges``, or by the similarities of today's ratings."""
+        return cf.cf_menu_scores(self.near_m, self.menu_ratings, edges)
 
     def cf_restaurant_scores(self, edges: DataFrame | None = None) -> DataFrame:
         return cf.restaurant_rollup(self.cf_menu_scores(edges))
@@ -351,7 +345,7 @@ def similarity_edge_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_neighbour_ratings(spark: SparkSession, folder: str) -> DataFrame:
     a = _shared(spark, folder)
-    return cf.weighted_neighbour_ratings(a.near_m, a.menu_ratings, a.co_rated_similarity)
+    return cf.weighted_neighbour_ratings(a.near_m, a.menu_ratings)
 
 
 def cf_menu_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,7 +436,7 @@ def cf_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     a = _shared(spark, folder)
     train = a.menu_split.where(~F.col("held_out")).drop("held_out")
     held = a.menu_split.where(F.col("held_out")).drop("held_out")
-    scores = cf.cf_menu_scores(a.near_m, train, S.user_similarity(a.near_m, train, co_rated_only=True))
+    scores = cf.cf_menu_scores(a.near_m, train)
     return cf.holdout_error(held, scores, M.mean_rating(train))
 
 
@@ -461,8 +455,7 @@ def restaurant_cf_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     a = Area(spark, folder, materialise=True)
     held = a.restaurant_split.where("held_out").select(*RESTAURANT_KEYS, "rating")
     train = a.menu_ratings.join(held, RESTAURANT_KEYS, "left_anti")
-    edges = S.user_similarity(a.near_m, train, co_rated_only=True)
-    scores = cf.restaurant_rollup(cf.cf_menu_scores(a.near_m, train, edges))
+    scores = cf.restaurant_rollup(cf.cf_menu_scores(a.near_m, train))
     if held.isEmpty():
         # Without ratings there is no model either.
         both = held.withColumns({"predict": F.lit(None).cast("double"), "model": F.lit(None).cast("double")})

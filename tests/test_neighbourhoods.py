@@ -43,6 +43,21 @@ def test_pairs_of_anchors_and_ratings_are_not_shuffled(spark, folder, query):
     assert shuffled_rows(result._jdf.queryExecution().executedPlan()) < PEOPLE * PEOPLE * PLACES / 2
 
 
+@pytest.mark.parametrize("scores", [cf.cf_menu_scores, cf.weighted_neighbour_ratings])
+def test_similarities_that_weigh_ratings_are_not_shuffled(spark, folder, scores):
+    area = catalog.Area(spark, folder)
+    near, ratings, edges = area.near_m, area.menu_ratings, area.user_similarity
+
+    def found(*weights):
+        result = scores(near, ratings, *weights)
+        rows = sorted(tuple(round(v, 6) for v in row) for row in result.collect())
+        return rows, shuffled_rows(result._jdf.queryExecution().executedPlan())
+
+    (own, fewer), (given, more) = found(), found(edges)
+    assert own and own == given
+    assert fewer <= more - edges.where("similarity > 0").count()
+
+
 def test_reviews_are_read_once_for_all_anchors(spark, folder):
     result = catalog.local_reviews(spark, folder)
     assert result.count() == PEOPLE * PEOPLE * PLACES * 2
