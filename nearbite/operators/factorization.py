@@ -186,14 +186,15 @@ def predict(pairs: DataFrame, model: FactorModel, user: str, item: str,
     """``pairs`` with the model's clipped score in column ``out``."""
     users = model.users().select(F.col("id").alias(user), F.col("bias").alias("_bu"),
                                  F.col("factors").alias("_p"))
+    # Items are looked up, as the pairs of one, such as the unknown menu, can be too many to sort.
     items = model.items().select(F.col("id").alias(item), F.col("bias").alias("_bi"),
-                                 F.col("factors").alias("_q"))
+                                 F.col("factors").alias("_q")).hint("shuffle_hash")
     dot = F.when(F.col("_p").isNotNull() & F.col("_q").isNotNull(),
                  _dot(F.col("_p"), F.col("_q")))
     mu = F.lit(model.mu)
     raw = (mu + F.coalesce(F.col("_bu"), F.lit(0.0)) + F.coalesce(F.col("_bi"), F.lit(0.0))
            + F.coalesce(dot, F.lit(0.0)))
-    scored = pairs.join(users, user, "left").join(items, item, "left")
+    scored = pairs.join(items, item, "left").join(users, user, "left")
     return scored.select(*pairs.columns, clip_unit(raw, mu).alias(out))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from nearbite.operators import factorization
 from nearbite.plans import catalog, jobs
 from nearbite.plans.catalog import Area
 from nearbite.sources.store import TableStore
@@ -32,6 +33,13 @@ def test_scores_cover_the_candidates(area):
     assert_frames_match(area.mf_menu_restaurant_scores.toPandas(), means)
 
 
+def test_pairs_of_one_item_are_not_sorted_for_its_factors(spark, area):
+    pairs = spark.createDataFrame([(u, -1) for u in range(50)], "user_id bigint, menu_id bigint")
+    scored = factorization.predict(pairs, area.menu_model, "user_id", "menu_id")
+    assert scored.count() == 50
+    assert "ShuffledHashJoin" in scored._jdf.queryExecution().toString()
+
+
 def test_top_menus_never_rise_with_rank(spark):
     top = catalog.top_mf_menus(spark, data_dir("sf0.001")).toPandas().sort_values(["user_id", "rank"])
     assert len(top) and top["rank"].between(1, 10).all()
