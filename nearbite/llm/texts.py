@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 # Bytes hashed at a time; a single longer word still makes one block.
 BLOCK = 1 << 17
 
+# Bytes of text that a task works on at a time; some arrays take ten times as much.
+TEXT_AT_ONCE = 1 << 19
+
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -103,7 +106,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix(out)
 
 
-def small_batches(batches, column: str, limit: int = 1 << 21):
+def small_batches(batches, column: str, limit: int = TEXT_AT_ONCE):
     """Cut Arrow batches so that a part holds ``limit`` bytes of ``column``, or one row."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))

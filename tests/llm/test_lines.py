@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from rows import ODD, documents, prose
 
 from nearbite.llm.repeated_lines import line_report, without_repeated_lines
+from nearbite.llm.storage import stored
 
 
 def _key(line):
@@ -45,3 +47,13 @@ def test_kept_lines(spark, coalesce):
         assert without_repeated_lines(docs).columns == docs.columns
         break
     assert line_report(docs.limit(0)).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["bytes"])
+
+    texts = spark.range(0, 160, 1, 1).selectExpr("repeat('x', 100000) as text")
+    found = [r.bytes for r in stored(texts.mapInArrow(sizes, "bytes bigint"), "sizes").collect()]
+    assert sum(found) >= 16_000_000 and max(found) < 5_000_000
