@@ -181,21 +181,45 @@ def clip_unit(raw: Column, fallback: Column) -> Column:
     return F.when(safe > 1.0, F.lit(1.0)).when(safe < 0.0, F.lit(0.0)).otherwise(safe)
 
 
-def predict(pairs: DataFrame, model: FactorModel, user: str, item: str,
-            out: str = "predict") -> DataFrame:
-    """``pairs`` with the model's clipped score in column ``out``."""
+def _with_user(rows: DataFrame, model: FactorModel, user: str) -> DataFrame:
     users = model.users().select(F.col("id").alias(user), F.col("bias").alias("_bu"),
                                  F.col("factors").alias("_p"))
-    # Items are looked up, as the pairs of one, such as the unknown menu, can be too many to sort.
+    return rows.join(users, user, "left")
+
+
+def _with_item(rows: DataFrame, model: FactorModel, item: str) -> DataFrame:
+    # Items are looked up, as the rows of one, such as the unknown menu, can be too many to sort.
     items = model.items().select(F.col("id").alias(item), F.col("bias").alias("_bi"),
                                  F.col("factors").alias("_q")).hint("shuffle_hash")
+    return rows.join(items, item, "left")
+
+
+def _score(model: FactorModel) -> Column:
+    """The clipped score of rows that have their user's and their item's part of the model."""
     dot = F.when(F.col("_p").isNotNull() & F.col("_q").isNotNull(),
                  _dot(F.col("_p"), F.col("_q")))
     mu = F.lit(model.mu)
     raw = (mu + F.coalesce(F.col("_bu"), F.lit(0.0)) + F.coalesce(F.col("_bi"), F.lit(0.0))
            + F.coalesce(dot, F.lit(0.0)))
-    scored = pairs.join(items, item, "left").join(users, user, "left")
-    return scored.select(*pairs.columns, clip_unit(raw, mu).alias(out))
+    return clip_unit(raw, mu)
+
+
+def predict(pairs: DataFrame, model: FactorModel, user: str, item: str,
+            out: str = "predict") -> DataFrame:
+    """``pairs`` with the model's clipped score in column ``out``."""
+    scored = _with_user(_with_item(pairs, model, item), model, user)
+    return scored.select(*pairs.columns, _score(model).alias(out))
+
+
+def predict_joined(users: DataFrame, items: DataFrame, on: str, model: FactorModel, user: str, item: str,
+                   out: str = "predict") -> DataFrame:
+    """The scores of all pairs of ``users`` and ``items`` that agree in ``on``.
+
+    Each side gets its factors before the pairs are formed, so that pairs, of
+    which there are many more, are never shuffled with factors.
+    """
+    scored = _with_user(users, model, user).join(_with_item(items, model, item), on)
+    return scored.select(user, on, item, _score(model).alias(out))
 
 
 def holdout_rmse(held_out: DataFrame, model: FactorModel, user: str,

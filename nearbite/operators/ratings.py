@@ -119,10 +119,14 @@ def restaurant_candidates(near_km: DataFrame, reviews: DataFrame) -> DataFrame:
             .select("user_id", "restaurant_id"))
 
 
+def reviewed_menus(reviews: DataFrame) -> DataFrame:
+    """Every (restaurant_id, menu_id) that anyone reviewed."""
+    return reviews.select("restaurant_id", menu_key().alias("menu_id")).distinct()
+
+
 def menu_candidates(near: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every (restaurant, menu) anyone reviewed at a nearby restaurant."""
-    reviewed = reviews.select("restaurant_id", menu_key().alias("menu_id")).distinct()
-    return (near.select("user_id", "restaurant_id").join(reviewed, "restaurant_id")
+    return (near.select("user_id", "restaurant_id").join(reviewed_menus(reviews), "restaurant_id")
             .select("user_id", "restaurant_id", "menu_id"))
 
 

@@ -155,7 +155,9 @@ class Area:
 
     @property
     def mf_menu_scores(self) -> DataFrame:
-        return M.predict(self.menu_candidates, self.menu_model, "user_id", "menu_id")
+        """The scores of ``menu_candidates``."""
+        return M.predict_joined(self.near_m.select("user_id", "restaurant_id"), R.reviewed_menus(self.src.reviews),
+                                "restaurant_id", self.menu_model, "user_id", "menu_id")
 
     @property
     def mf_menu_restaurant_scores(self) -> DataFrame:

@@ -40,6 +40,16 @@ def test_pairs_of_one_item_are_not_sorted_for_its_factors(spark, area):
     assert "ShuffledHashJoin" in scored._jdf.queryExecution().toString()
 
 
+def test_menu_scores_equal_those_of_single_pairs_and_are_not_shuffled_with_factors(area):
+    scores = area.mf_menu_scores
+    pairs = factorization.predict(area.menu_candidates, area.menu_model, "user_id", "menu_id")
+    assert_frames_match(scores.toPandas(), pairs.toPandas())
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    # The pairs are formed last: the first join of the plan is the one by restaurant.
+    first = next(line for line in plan.splitlines() if "Join " in line)
+    assert "restaurant_id" in first and "Inner" in first
+
+
 def test_top_menus_never_rise_with_rank(spark):
     top = catalog.top_mf_menus(spark, data_dir("sf0.001")).toPandas().sort_values(["user_id", "rank"])
     assert len(top) and top["rank"].between(1, 10).all()
