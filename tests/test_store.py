@@ -39,6 +39,14 @@ def test_later_batches_win(spark):
     assert _rows(upsert(stored, [first, second], ["k"])) == [(1, 0.7, "z"), (2, 0.2, "b"), (3, None, "y")]
 
 
+def test_steps_per_first_key_need_no_further_shuffle(spark):
+    stored = spark.createDataFrame([(1, 1, 0.1), (1, 2, 0.2)], "k long, other long, v double")
+    batch = spark.createDataFrame([(1, 2, 0.5), (2, 1, 0.3)], stored.schema)
+    total = upsert(stored, batch, ["k", "other"]).groupBy("k").sum("v")
+    assert total._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert _rows(total) == [(1, 0.6), (2, 0.3)]
+
+
 def test_whole_table_hides_earlier_changes(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     row = lambda k, v: spark.createDataFrame([(k, v, "")], SCHEMA)
